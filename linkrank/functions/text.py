@@ -18,12 +18,18 @@ only when text is written, never on the ranking path.
 from __future__ import annotations
 
 import math
+import sys
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDF so that Python workers need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TAB = "\t"
 RANK_SEPARATOR = ", "
 

@@ -15,7 +15,8 @@ from linkrank.operators import rank as r
 from linkrank.operators import wiki
 from linkrank.plans.ranking import final_report
 from linkrank.plans.wiki_graph import WikiGraph, build_wiki_graph
-from linkrank.session import read_table
+from linkrank.session import read_table, work_dir
+from linkrank.sources import sinks
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,3 +219,23 @@ def approx_distinct_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     wg = _graph(spark, tables_dir)
     return wg.all_links.agg(
         F.approx_count_distinct("dst", rsd=0.005).cast("long").alias("distinct_targets"))
+
+
+def write_link_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes every page's out-link list as a text line; returns the lines."""
+    folder = work_dir(spark, "outlink-lists")
+    sinks.write_link_lists(outlink_lists(spark, tables_dir), folder)
+    return sinks.read_back(spark, folder)
+
+
+def write_page_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the single line ``N=⇥n``; returns it."""
+    folder = work_dir(spark, "page-count")
+    sinks.write_page_count(count_pages(spark, tables_dir), folder)
+    return sinks.read_back(spark, folder)
+
+
+def write_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the iteration 8 report as one ordered file; returns its lines."""
+    folder = work_dir(spark, "ranking")
+    return sinks.write_ranking(rank_wiki_records(spark, tables_dir), folder)

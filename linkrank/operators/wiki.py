@@ -51,19 +51,22 @@ def normalize_links(links: DataFrame) -> DataFrame:
     return links.select(*RECORD_KEY, "title", markup.link_targets("links").alias("targets"))
 
 
-def record_targets(records: DataFrame) -> DataFrame:
+def record_targets(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct targets of each distinct titled record, straight from the xml.
 
     The compact form the graph is built from: bodies are reduced to their
     link targets before the de-duplicating shuffle, so the shuffle never
-    carries page text. Columns: dump_file, byte_offset, title, targets.
+    carries page text. Columns: the record key columns present, title,
+    targets. Records read from files are unique by construction and need
+    no de-duplication (``deduplicate=False``).
     """
-    return (records
-            .select(*RECORD_KEY,
-                    markup.page_title("xml").alias("title"),
-                    markup.distinct_body_targets(markup.page_body("xml")).alias("targets"))
-            .where(_has_title())
-            .dropDuplicates(RECORD_KEY))
+    keys = [c for c in RECORD_KEY if c in records.columns]
+    out = (records
+           .select(*keys,
+                   markup.page_title("xml").alias("title"),
+                   markup.distinct_body_targets(markup.page_body("xml")).alias("targets"))
+           .where(_has_title()))
+    return out.dropDuplicates(RECORD_KEY) if deduplicate else out
 
 
 def distinct_links(record_links: DataFrame, targets: str = "targets") -> DataFrame:

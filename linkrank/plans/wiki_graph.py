@@ -38,9 +38,12 @@ class WikiGraph:
         self.records.unpersist()
 
 
-def build_wiki_graph(records: DataFrame) -> WikiGraph:
-    """Graph of raw records with columns dump_file, byte_offset, xml."""
-    linked = wiki.record_targets(records).persist(StorageLevel.MEMORY_AND_DISK)
+def build_wiki_graph(records: DataFrame, deduplicate: bool = True) -> WikiGraph:
+    """Graph of raw records with columns dump_file, byte_offset, xml.
+
+    ``deduplicate=False`` for records that cannot repeat (read from files).
+    """
+    linked = wiki.record_targets(records, deduplicate).persist(StorageLevel.MEMORY_AND_DISK)
     pages = wiki.page_vertices(linked).persist(StorageLevel.MEMORY_AND_DISK)
     n, size = skew.measured_bytes(pages, ["title"])
     all_links = wiki.distinct_links(linked)
