@@ -118,7 +118,7 @@ def rank_outlink_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     graph = r.prepare_graph(pages, edges, n=n)
 
     def keep(k: int, ranks: DataFrame) -> DataFrame:
-        kept = ranks.checkpoint(eager=True)
+        kept = r.checkpoint_state(k, ranks)
         state = kept.join(combined, "title", "left").select(
             "title", "rank", F.coalesce("outlinks", g.EMPTY_STRINGS).alias("outlinks"))
         sinks.write_rank_state(state, join_path(base, f"state{k}"))

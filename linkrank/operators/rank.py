@@ -73,6 +73,7 @@ class RankGraph:
     n: int
     edge_count: int
     partitions: int
+    hot_count: int = 0
 
     def release(self) -> None:
         """Drop the kept edge and page tables."""
@@ -111,10 +112,15 @@ def prepare_graph(pages: DataFrame, edges: DataFrame, n: int | None = None,
                    F.ceil(F.col("out_degree") / F.lit(per_bucket)).cast("int").alias("buckets"))
            .where(F.col("buckets") > 1)
            .persist(StorageLevel.MEMORY_AND_DISK))
-    resident = (skew.with_buckets(edges.select("src", "dst"), "src", hot, F.col("dst"))
-                .repartition(partitions, "src", "bucket")
+    hot_count = hot.count()
+    if hot_count:
+        bucketed = skew.with_buckets(edges.select("src", "dst"), "src", hot, F.col("dst"))
+    else:
+        bucketed = edges.select("src", "dst").withColumn("bucket", F.lit(0))
+    resident = (bucketed.repartition(partitions, "src", "bucket")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-    return RankGraph(paged, resident, hot, page_count if n is None else n, edge_count, partitions)
+    return RankGraph(paged, resident, hot, page_count if n is None else n, edge_count,
+                     partitions, hot_count)
 
 
 def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> DataFrame:
@@ -131,7 +137,10 @@ def update_ranks(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -
     senders = (ranks.where((F.col("out_degree") > 0) & F.col("rank").isNotNull())
                .select(F.col("title").alias("src"),
                        (F.col("rank") / F.col("out_degree")).alias("share")))
-    senders = skew.replicate_over_buckets(senders, "src", graph.hot)
+    if graph.hot_count:
+        senders = skew.replicate_over_buckets(senders, "src", graph.hot)
+    else:
+        senders = senders.withColumn("bucket", F.lit(0))
     shares = (graph.edges.join(senders, ["src", "bucket"])
               .select(F.col("dst").alias("title"),
                       F.lit(None).cast("long").alias("out_degree"), "share"))
@@ -145,22 +154,33 @@ def update_ranks(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -
 
 
 def checkpoint_state(iteration: int, ranks: DataFrame) -> DataFrame:
-    """Default state keeper: a reliable checkpoint in the shared folder."""
-    return ranks.checkpoint(eager=True)
+    """Default state keeper: a reliable checkpoint in the shared folder.
+
+    The state is computed once into the cache, written by the checkpoint,
+    and the cache is released; later reads come from the checkpoint files,
+    so the lineage is cut and the loss of an executor loses nothing.
+    """
+    kept = ranks.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = kept.checkpoint(eager=True)
+    kept.unpersist(blocking=False)
+    return saved
 
 
 def iterate(graph: RankGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
             snapshots: Iterable[int] | None = None, initial: DataFrame | None = None,
             start: int = 0,
-            keep: Callable[[int, DataFrame], DataFrame] = checkpoint_state
+            keep: Callable[[int, DataFrame], DataFrame] | None = None
             ) -> dict[int, DataFrame]:
     """Run updates ``start+1 .. iterations``; return the requested states.
 
     Returns {iteration: DataFrame(title, out_degree, rank)} for every
     iteration in ``snapshots`` (default: the last). Iteration ``start`` is
     the initial state (1/N, or ``initial`` when resuming). Each new state
-    goes through ``keep`` (checkpoint by default) before the next update.
+    goes through ``keep`` (by default a reliable checkpoint in the shared
+    checkpoint folder) before the next update.
     """
+    if keep is None:
+        keep = checkpoint_state
     wanted = {iterations} if snapshots is None else set(snapshots)
     out: dict[int, DataFrame] = {}
     if graph.n == 0:
