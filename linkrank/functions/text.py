@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Ship this module's code with the UDF so that Python workers need not have
 # the package installed.
@@ -38,6 +39,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _empty() -> Column:
+    return F.array().cast("array<string>")
+
+
 def format_double(x: float | None) -> str | None:
     """Shortest round-trip decimal of ``x`` in ``Double.toString`` layout."""
     if x is None:
@@ -65,7 +70,7 @@ def format_double(x: float | None) -> str | None:
     return f"{sign}{digits[0]}.{digits[1:] or '0'}E{sci}"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _format_double_udf(values: pd.Series) -> pd.Series:
     # Arrow hands nulls over as NaN; a null rank stays null.
     return pd.Series([None if pd.isna(v) else format_double(float(v)) for v in values],
@@ -89,14 +94,13 @@ def list_tail(fields: Column) -> Column:
 
 def list_line(title: Column | str, items: Column | str) -> Column:
     """``title⇥a⇥b...``; a page without items is ``title⇥``."""
-    return F.concat(_col(title), F.lit(TAB), F.array_join(F.coalesce(_col(items),
-                                                                      F.array().cast("array<string>")), TAB))
+    return F.concat(_col(title), F.lit(TAB), F.array_join(F.coalesce(_col(items), _empty()), TAB))
 
 
 def rank_state_line(title: Column | str, rank_text: Column, items: Column | str) -> Column:
     """``title, rank⇥a⇥b...``."""
     return F.concat(_col(title), F.lit(RANK_SEPARATOR), rank_text, F.lit(TAB),
-                    F.array_join(F.coalesce(_col(items), F.array().cast("array<string>")), TAB))
+                    F.array_join(F.coalesce(_col(items), _empty()), TAB))
 
 
 def ranking_line(title: Column | str, rank_text: Column) -> Column:

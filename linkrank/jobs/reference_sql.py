@@ -306,20 +306,3 @@ SELECT edit_id, title, rev_time,
        list_sort(list_filter(targets, lambda x: NOT list_contains(prev, x))) AS added,
        list_sort(list_filter(prev, lambda x: NOT list_contains(targets, x))) AS removed
 FROM pv"""
-
-# ---- dump files rebuilt from their pieces ------------------------------------------
-
-FILE_RECORDS = """WITH files AS (SELECT dump_file, string_agg(content, '' ORDER BY chunk_no) AS txt
-               FROM (SELECT DISTINCT dump_file, chunk_no, content FROM dump_chunks) GROUP BY dump_file),
-pieces AS (SELECT dump_file, unnest(string_split(txt, '<page>')[2:]) AS piece FROM files),
-frec AS (SELECT dump_file, '<page>' || split_part(piece, '</page>', 1) || '</page>' AS xml
-         FROM pieces WHERE strpos(piece, '</page>') > 0)"""
-
-READ_TAGGED_RECORDS_SQL = FILE_RECORDS + "\nSELECT dump_file, xml FROM frec"
-READ_COMPRESSED_RECORDS_SQL = (FILE_RECORDS + "\nSELECT dump_file, xml FROM frec "
-                               "WHERE dump_file LIKE '%.xml.gz' OR dump_file LIKE '%.xml.bz2'")
-FILE_GRAPH = (FILE_RECORDS + ",\nnum AS (SELECT dump_file, row_number() OVER () AS byte_offset, xml FROM frec),"
-              + parsed_ctes("num") + "," + graph_ctes())
-RANK_WIKI_DUMP_SQL = FILE_GRAPH + ",\n" + rank_ctes() + "\n" + reports_1_8()
-DUMP_TO_INLINK_LISTS_SQL = FILE_GRAPH + "\n" + lists_of("vertices", "edges", "dst", "src", "inlinks")
-FILE_EDGES_SQL = FILE_GRAPH + "\nSELECT src, dst FROM edges"

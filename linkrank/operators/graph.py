@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import skew
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+def empty_strings():
+    """An empty array<string> literal (never null)."""
+    return F.array().cast("array<string>")
 
 
 def distinct_titles(titles: DataFrame, col: str = "title") -> DataFrame:
@@ -94,7 +97,7 @@ def link_lists(edges: DataFrame, pages: DataFrame, direction: str = "out",
         lists = keyed.groupBy(F.col(key).alias("title")).agg(
             F.sort_array(F.collect_list(other)).alias(name))
     return (pages.join(lists, "title", "left")
-            .select("title", F.coalesce(F.col(name), EMPTY_STRINGS).alias(name)))
+            .select("title", F.coalesce(F.col(name), empty_strings()).alias(name)))
 
 
 def explode_lists(lists: DataFrame, column: str, direction: str = "out") -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup
+from linkrank.operators.graph import empty_strings
 from linkrank.operators.sequence import with_previous
 
-EMPTY_STRINGS = F.array().cast("array<string>")
 TABLE_SCHEMA = "title string, edit_id bigint, rev_time timestamp, wikitext string"
 
 
@@ -79,7 +79,7 @@ def link_changes(edits: DataFrame) -> DataFrame:
                     F.array_sort(F.array_distinct(markup.body_targets(
                         F.coalesce(F.col("wikitext"), F.lit(""))))).alias("targets")))
     paired = with_previous(revs, "title", ["rev_time", "edit_id"], ["targets"])
-    prev = F.coalesce(F.col("prev_targets"), EMPTY_STRINGS)
+    prev = F.coalesce(F.col("prev_targets"), empty_strings())
     return paired.select(
         "edit_id", "title", "rev_time",
         F.array_sort(F.array_except(F.col("targets"), prev)).alias("added"),
