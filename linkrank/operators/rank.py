@@ -12,10 +12,11 @@ updates.
 
 Physical plan of one update, designed for graphs far larger than memory:
 
-* Edges are bucketed and hash-partitioned by (src, bucket) once and kept
-  (``persist``), so no update ever reshuffles them. A source page with a
-  very large number of out-links is spread over several buckets; its rank
-  row is copied to each bucket (bounded: few pages qualify).
+* Edges are hash-partitioned by src once and kept (``persist``), so no
+  update ever reshuffles them. A source page with a very large number of
+  out-links is spread over several buckets, the edges then being
+  partitioned by (src, bucket); its rank row is copied to each bucket
+  (bounded: few pages qualify).
 * Each update joins the current ranks (one row per page, shuffled or
   broadcast by adaptive execution) to the resident edges, then sums the
   shares per target. The sum is partially aggregated inside every edge
@@ -62,7 +63,8 @@ class RankGraph:
     """A graph prepared for repeated rank updates.
 
     ``pages``: (title, out_degree), one row per page, kept in memory/disk.
-    ``edges``: (src, bucket, dst), partitioned by (src, bucket), kept.
+    ``edges``: (src, dst), partitioned by src, kept; when some sources are
+               hot, (src, bucket, dst) partitioned by (src, bucket).
     ``hot``:   (src, buckets) for sources spread over several buckets.
     ``n``:     the N of the update rule.
     """
@@ -115,10 +117,16 @@ def prepare_graph(pages: DataFrame, edges: DataFrame, n: int | None = None,
     hot_count = hot.count()
     if hot_count:
         bucketed = skew.with_buckets(edges.select("src", "dst"), "src", hot, F.col("dst"))
+        resident = (bucketed.repartition(partitions, "src", "bucket")
+                    .sortWithinPartitions("src", "bucket"))
     else:
-        bucketed = edges.select("src", "dst").withColumn("bucket", F.lit(0))
-    resident = (bucketed.repartition(partitions, "src", "bucket")
-                .persist(StorageLevel.MEMORY_AND_DISK))
+        # No hot source: partition on src alone, so that the join key of
+        # every update is exactly the partitioning of the kept edges.
+        resident = (edges.select("src", "dst").repartition(partitions, "src")
+                    .sortWithinPartitions("src"))
+    # Kept sorted too, so that a sort-merge join with the ranks never sorts
+    # the edges again.
+    resident = resident.persist(StorageLevel.MEMORY_AND_DISK)
     return RankGraph(paged, resident, hot, page_count if n is None else n, edge_count,
                      partitions, hot_count)
 
@@ -137,11 +145,11 @@ def update_ranks(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -
     senders = (ranks.where((F.col("out_degree") > 0) & F.col("rank").isNotNull())
                .select(F.col("title").alias("src"),
                        (F.col("rank") / F.col("out_degree")).alias("share")))
+    keys = ["src"]
     if graph.hot_count:
         senders = skew.replicate_over_buckets(senders, "src", graph.hot)
-    else:
-        senders = senders.withColumn("bucket", F.lit(0))
-    shares = (graph.edges.join(senders, ["src", "bucket"])
+        keys = ["src", "bucket"]
+    shares = (graph.edges.join(senders, keys)
               .select(F.col("dst").alias("title"),
                       F.lit(None).cast("long").alias("out_degree"), "share"))
     rows = ranks.select("title", "out_degree", F.lit(0.0).alias("share")).unionByName(shares)
