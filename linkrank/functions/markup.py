@@ -24,10 +24,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular-expression syntax (Spark's regex engine).
-# \s is exactly space, tab, LF, VT, FF and CR; '.' without DOTALL excludes
-# LF, CR, U+0085, U+2028 and U+2029, the line terminators a link may not span.
-WHITESPACE = r"\s"
+# The whitespace characters of titles and targets: space, tab, LF, VT, FF, CR.
+WHITESPACE_CHARS = " \t\n\u000b\f\r"
+# Java regular-expression syntax (Spark's regex engine): '.' without DOTALL
+# excludes LF, CR, U+0085, U+2028 and U+2029, the line terminators a link may
+# not span.
 LINK_PATTERN = r"\[\[.+?\]\]"
 
 TITLE_OPEN, TITLE_CLOSE = "<title>", "</title>"
@@ -50,7 +51,7 @@ def _between(text: Column, open_tag: str, close_tag: str) -> tuple[Column, Colum
 
 def normalise_whitespace(c: Column | str) -> Column:
     """Replace every whitespace character (space, tab, LF, VT, FF, CR) by ``_``."""
-    return F.regexp_replace(_col(c), WHITESPACE, "_")
+    return F.translate(_col(c), WHITESPACE_CHARS, "_" * len(WHITESPACE_CHARS))
 
 
 def raw_title(xml: Column | str) -> Column:
@@ -88,7 +89,7 @@ def link_target(link: Column) -> Column:
     bracket_at = F.instr(link, "]")
     stop = F.when(hash_at > 0, hash_at).when(pipe_at > 0, pipe_at).otherwise(bracket_at)
     raw = F.substring(link, F.lit(3), stop - F.lit(3))
-    return F.regexp_replace(normalise_whitespace(raw), ",", "")
+    return F.replace(normalise_whitespace(raw), F.lit(","), F.lit(""))
 
 
 def link_targets(links: Column | str) -> Column:

@@ -184,12 +184,13 @@ def iterate(graph: RankGraph, iterations: int = ITERATIONS, damping: float = DAM
     Returns {iteration: DataFrame(title, out_degree, rank)} for every
     iteration in ``snapshots`` (default: the last). Iteration ``start`` is
     the initial state (1/N, or ``initial`` when resuming). Each new state
-    goes through ``keep`` (by default a reliable checkpoint in the shared
-    checkpoint folder) before the next update.
+    goes through ``keep`` before the next update; by default a reliable
+    checkpoint in the shared checkpoint folder, which also keeps the plan of
+    every update the same size.
     """
+    wanted = {iterations} if snapshots is None else set(snapshots)
     if keep is None:
         keep = checkpoint_state
-    wanted = {iterations} if snapshots is None else set(snapshots)
     out: dict[int, DataFrame] = {}
     if graph.n == 0:
         empty = graph.pages.select("title", "out_degree",
