@@ -117,7 +117,7 @@ def duplicate_title_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                           wiki.markup.page_body("xml")).alias("targets"))
               .withColumn("title", wiki.markup.normalise_whitespace("raw_title"))
               .where(F.col("title").isNotNull() & (F.col("title") != ""))
-              .dropDuplicates(wiki.RECORD_KEY))
+              .distinct())
     return (parsed.groupBy("title")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.sort_array(F.collect_set("raw_title")).alias("raw_titles"),

@@ -2,10 +2,12 @@
 
 Input records have the columns ``dump_file``, ``byte_offset`` and ``xml``.
 The same record can arrive twice (a scanner read it twice); such copies share
-``dump_file`` and ``byte_offset`` and count once. De-duplication happens on
-the narrowest rows that still carry what the caller needs, so the shuffle it
-costs carries titles and link targets rather than whole page bodies wherever
-possible.
+``dump_file`` and ``byte_offset``, are identical, and count once.
+De-duplication happens on the narrowest rows that still carry what the caller
+needs, so the shuffle it costs carries titles and link targets rather than
+whole page bodies wherever possible. Because copies are identical, it is a
+``distinct()`` of whole derived rows: a hash aggregation with partial
+(map-side) de-duplication, rather than a sort of every record.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def parse_pages(records: DataFrame) -> DataFrame:
                     markup.page_title("xml").alias("title"),
                     markup.page_body("xml").alias("body"))
             .where(_has_title())
-            .dropDuplicates(RECORD_KEY))
+            .distinct())
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def record_targets(records: DataFrame, deduplicate: bool = True) -> DataFrame:
                    markup.page_title("xml").alias("title"),
                    markup.distinct_body_targets(markup.page_body("xml")).alias("targets"))
            .where(_has_title()))
-    return out.dropDuplicates(RECORD_KEY) if deduplicate else out
+    return out.distinct() if deduplicate else out
 
 
 def distinct_links(record_links: DataFrame, targets: str = "targets") -> DataFrame:
@@ -101,5 +103,5 @@ def quarantine_bad_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = records.withColumn("reason", quarantine_reason("xml"))
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     bad = (tagged.where(F.col("reason").isNotNull())
-           .select(*RECORD_KEY, "reason").dropDuplicates(RECORD_KEY))
+           .select(*RECORD_KEY, "reason").distinct())
     return good, bad
