@@ -119,7 +119,7 @@ def rank_outlink_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def keep(k: int, ranks: DataFrame) -> DataFrame:
         kept = r.checkpoint_state(k, ranks)
-        state = kept.join(combined, "title", "left").select(
+        state = graph.with_titles(kept).join(combined, "title", "left").select(
             "title", "rank", F.coalesce("outlinks", g.empty_strings()).alias("outlinks"))
         sinks.write_rank_state(state, join_path(base, f"state{k}"))
         return kept

@@ -37,7 +37,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators import skew
@@ -62,40 +62,60 @@ def teleport(damping: float) -> float:
 class RankGraph:
     """A graph prepared for repeated rank updates.
 
-    ``pages``: (title, out_degree), one row per page, kept in memory/disk.
-    ``edges``: (src, dst), partitioned by src, kept; when some sources are
-               hot, (src, bucket, dst) partitioned by (src, bucket).
-    ``hot``:   (src, buckets) for sources spread over several buckets.
-    ``n``:     the N of the update rule.
+    Pages and edges are keyed by ``key``: the 64-bit hash of the title when
+    that hash is proven distinct over every page and source title (exact
+    check), else the title itself.
+
+    ``pages``:  (key, out_degree), one row per page, kept.
+    ``titles``: (key, title), one row per page, kept.
+    ``edges``:  (src, dst) keys, partitioned and sorted by src, kept; when
+                some sources are hot, (src, bucket, dst) partitioned by
+                (src, bucket).
+    ``hot``:    (src, buckets) for sources spread over several buckets.
+    ``n``:      the N of the update rule.
     """
 
     pages: DataFrame
+    titles: DataFrame
     edges: DataFrame
     hot: DataFrame
     n: int
     edge_count: int
     partitions: int
     hot_count: int = 0
+    hashed: bool = False
+
+    def key_of(self, title: Column) -> Column:
+        """The key of a title column."""
+        return F.xxhash64(title) if self.hashed else title
+
+    def with_titles(self, state: DataFrame) -> DataFrame:
+        """(title, out_degree, rank) of a keyed state (key, out_degree, rank)."""
+        if not self.hashed:
+            return state.select(F.col("key").alias("title"), "out_degree", "rank")
+        return state.join(self.titles, "key").select("title", "out_degree", "rank")
 
     def release(self) -> None:
-        """Drop the kept edge and page tables."""
-        self.edges.unpersist()
-        self.pages.unpersist()
-        self.hot.unpersist()
+        """Drop the kept tables."""
+        for df in (self.edges, self.pages, self.titles, self.hot):
+            df.unpersist()
 
 
 def prepare_graph(pages: DataFrame, edges: DataFrame, n: int | None = None,
-                  partitions: int | None = None) -> RankGraph:
+                  partitions: int | None = None, hash_keys: bool = True) -> RankGraph:
     """Prepare pages (distinct ``title``) and edges (``src``, ``dst``).
 
     Every ``dst`` should be a page (see ``drop_red_links``); edges from
     sources that are not pages never carry rank. ``n`` defaults to the
-    number of pages.
+    number of pages. With ``hash_keys`` the graph is keyed by 64-bit title
+    hashes when they are distinct over all page and source titles, which
+    makes the kept edges and every update's shuffle several times smaller.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
-    degrees = edges.groupBy(F.col("src").alias("title")).agg(
-        F.count(F.lit(1)).alias("out_degree"))
+    degrees = (edges.groupBy(F.col("src").alias("title"))
+               .agg(F.count(F.lit(1)).alias("out_degree"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     paged = (pages.select("title").join(degrees, "title", "left")
              .select("title", F.coalesce(F.col("out_degree"), F.lit(0)).cast("long")
                      .alias("out_degree"))
@@ -103,61 +123,83 @@ def prepare_graph(pages: DataFrame, edges: DataFrame, n: int | None = None,
     stats = paged.agg(F.count(F.lit(1)).alias("pages"),
                       F.coalesce(F.sum("out_degree"), F.lit(0)).alias("edges")).first()
     page_count, edge_count = int(stats["pages"]), int(stats["edges"])
+    hashed = False
+    if hash_keys and page_count:
+        every = paged.select("title").unionByName(degrees.select("title")).distinct()
+        check = every.agg(F.count(F.lit(1)).alias("titles"),
+                          F.count_distinct(F.xxhash64("title")).alias("hashes")).first()
+        hashed = check["titles"] == check["hashes"]
+    degrees.unpersist()
+    key = (lambda c: F.xxhash64(c)) if hashed else (lambda c: c)
+    keyed = (paged.select(key(F.col("title")).alias("key"), "out_degree")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    titles = (paged.select(key(F.col("title")).alias("key"), "title")
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    paged.unpersist()
     if partitions is None:
         default = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(default, math.ceil(edge_count / EDGES_PER_PARTITION))
     # Sources holding a large share of all edges; at most 1 / HOT_SHARE rows.
     threshold = max(2, int(edge_count * skew.HOT_SHARE))
     per_bucket = max(1, edge_count // partitions, int(edge_count * skew.BUCKET_SHARE))
-    hot = (paged.where(F.col("out_degree") >= threshold)
-           .select(F.col("title").alias("src"),
+    hot = (keyed.where(F.col("out_degree") >= threshold)
+           .select(F.col("key").alias("src"),
                    F.ceil(F.col("out_degree") / F.lit(per_bucket)).cast("int").alias("buckets"))
            .where(F.col("buckets") > 1)
            .persist(StorageLevel.MEMORY_AND_DISK))
     hot_count = hot.count()
+    keyed_edges = edges.select(key(F.col("src")).alias("src"), key(F.col("dst")).alias("dst"))
     if hot_count:
-        bucketed = skew.with_buckets(edges.select("src", "dst"), "src", hot, F.col("dst"))
+        bucketed = skew.with_buckets(keyed_edges, "src", hot, F.col("dst"))
         resident = (bucketed.repartition(partitions, "src", "bucket")
                     .sortWithinPartitions("src", "bucket"))
     else:
         # No hot source: partition on src alone, so that the join key of
         # every update is exactly the partitioning of the kept edges.
-        resident = (edges.select("src", "dst").repartition(partitions, "src")
-                    .sortWithinPartitions("src"))
+        resident = keyed_edges.repartition(partitions, "src").sortWithinPartitions("src")
     # Kept sorted too, so that a sort-merge join with the ranks never sorts
     # the edges again.
     resident = resident.persist(StorageLevel.MEMORY_AND_DISK)
-    return RankGraph(paged, resident, hot, page_count if n is None else n, edge_count,
-                     partitions, hot_count)
+    return RankGraph(keyed, titles, resident, hot, page_count if n is None else n, edge_count,
+                     partitions, hot_count, hashed)
 
 
-def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> DataFrame:
-    """(title, out_degree, rank) at the start: 1/N, or the given ranks."""
-    if initial is None:
+def initial_ranks(graph: RankGraph, initial: DataFrame | None = None,
+                  initial_keyed: DataFrame | None = None) -> DataFrame:
+    """(key, out_degree, rank) at the start: 1/N, or the given ranks.
+
+    ``initial`` holds (title, rank); ``initial_keyed`` (key, rank), as a
+    saved keyed state does.
+    """
+    if initial is None and initial_keyed is None:
         rank = F.lit(1.0 / graph.n) if graph.n else F.lit(None).cast("double")
-        return graph.pages.select("title", "out_degree", rank.alias("rank"))
-    return (graph.pages.join(initial.select("title", "rank"), "title", "left")
-            .select("title", "out_degree", "rank"))
+        return graph.pages.select("key", "out_degree", rank.alias("rank"))
+    given = initial_keyed.select("key", "rank") if initial_keyed is not None else \
+        initial.select(graph.key_of(F.col("title")).alias("key"), "rank")
+    return graph.pages.join(given, "key", "left").select("key", "out_degree", "rank")
 
 
 def update_ranks(graph: RankGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One synchronous damped update of (title, out_degree, rank)."""
-    senders = (ranks.where((F.col("out_degree") > 0) & F.col("rank").isNotNull())
-               .select(F.col("title").alias("src"),
-                       (F.col("rank") / F.col("out_degree")).alias("share")))
+    """One synchronous damped update of a keyed state (key, out_degree, rank)."""
+    # No filter here: pages without out-links match no edge anyway, and a
+    # selective filter would make the optimizer add a runtime bloom filter
+    # (an extra job per update) in front of the kept edges.
+    senders = ranks.select(
+        F.col("key").alias("src"),
+        F.when(F.col("out_degree") > 0, F.col("rank") / F.col("out_degree")).alias("share"))
     keys = ["src"]
     if graph.hot_count:
         senders = skew.replicate_over_buckets(senders, "src", graph.hot)
         keys = ["src", "bucket"]
     shares = (graph.edges.join(senders, keys)
-              .select(F.col("dst").alias("title"),
+              .select(F.col("dst").alias("key"),
                       F.lit(None).cast("long").alias("out_degree"), "share"))
-    rows = ranks.select("title", "out_degree", F.lit(0.0).alias("share")).unionByName(shares)
-    summed = rows.groupBy("title").agg(F.max("out_degree").alias("out_degree"),
-                                       F.sum("share").alias("_received"))
+    rows = ranks.select("key", "out_degree", F.lit(0.0).alias("share")).unionByName(shares)
+    summed = rows.groupBy("key").agg(F.max("out_degree").alias("out_degree"),
+                                     F.sum("share").alias("_received"))
     base = teleport(damping) / graph.n
     return (summed.where(F.col("out_degree").isNotNull())
-            .select("title", "out_degree",
+            .select("key", "out_degree",
                     (F.lit(base) + F.col("_received") * F.lit(float(damping))).alias("rank")))
 
 
@@ -177,32 +219,33 @@ def checkpoint_state(iteration: int, ranks: DataFrame) -> DataFrame:
 def iterate(graph: RankGraph, iterations: int = ITERATIONS, damping: float = DAMPING,
             snapshots: Iterable[int] | None = None, initial: DataFrame | None = None,
             start: int = 0,
-            keep: Callable[[int, DataFrame], DataFrame] | None = None
-            ) -> dict[int, DataFrame]:
+            keep: Callable[[int, DataFrame], DataFrame] | None = None,
+            initial_keyed: DataFrame | None = None) -> dict[int, DataFrame]:
     """Run updates ``start+1 .. iterations``; return the requested states.
 
     Returns {iteration: DataFrame(title, out_degree, rank)} for every
-    iteration in ``snapshots`` (default: the last). Iteration ``start`` is
-    the initial state (1/N, or ``initial`` when resuming). Each new state
-    goes through ``keep`` before the next update; by default a reliable
-    checkpoint in the shared checkpoint folder, which also keeps the plan of
-    every update the same size.
+    iteration in ``snapshots`` (default: the last); titles are joined on
+    only when a state is read. Iteration ``start`` is the initial state
+    (1/N, or ``initial``/``initial_keyed`` when resuming). Each new keyed
+    state (key, out_degree, rank) goes through ``keep`` before the next
+    update; by default a reliable checkpoint in the shared checkpoint
+    folder, which also keeps the plan of every update the same size.
     """
     wanted = {iterations} if snapshots is None else set(snapshots)
     if keep is None:
         keep = checkpoint_state
     out: dict[int, DataFrame] = {}
     if graph.n == 0:
-        empty = graph.pages.select("title", "out_degree",
-                                   F.lit(None).cast("double").alias("rank"))
+        empty = graph.with_titles(graph.pages.select(
+            "key", "out_degree", F.lit(None).cast("double").alias("rank")))
         return {k: empty for k in wanted}
-    ranks = initial_ranks(graph, initial)
+    ranks = initial_ranks(graph, initial, initial_keyed)
     if start in wanted:
-        out[start] = ranks
+        out[start] = graph.with_titles(ranks)
     for k in range(start + 1, iterations + 1):
         ranks = keep(k, update_ranks(graph, ranks, damping))
         if k in wanted:
-            out[k] = ranks
+            out[k] = graph.with_titles(ranks)
     return out
 
 

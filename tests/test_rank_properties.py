@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.operators import rank as r
 
@@ -81,7 +82,8 @@ def test_hot_sources_are_spread_and_ranks_unchanged(spark):
     edf = spark.createDataFrame(edges, "src string, dst string")
     graph = r.prepare_graph(pdf, edf, partitions=16)
     assert graph.hot_count == 1
-    buckets = graph.edges.where("src = 'q0'").select("bucket").distinct().count()
+    hub = graph.edges.where(F.col("src") == graph.key_of(F.lit("q0")))
+    buckets = hub.select("bucket").distinct().count()
     assert buckets > 1
     got = {x.title: x.rank for x in r.iterate(graph)[8].collect()}
     expect = brute_force(pages, edges, 8)[8]
@@ -94,3 +96,16 @@ def test_no_pages(spark):
     graph, states = r.pagerank(pdf, edf)
     assert graph.n == 0 and states[8].count() == 0
     assert r.report(states[8].select("title", "rank"), 0).count() == 0
+
+
+def test_title_keys_give_the_same_ranks(spark):
+    pages, edges = random_graph(7)
+    pdf = spark.createDataFrame([(p,) for p in pages], "title string")
+    edf = spark.createDataFrame(edges, "src string, dst string")
+    hashed = r.prepare_graph(pdf, edf)
+    plain = r.prepare_graph(pdf, edf, hash_keys=False)
+    assert hashed.hashed and not plain.hashed
+    a = {x.title: x.rank for x in r.iterate(hashed)[8].collect()}
+    b = {x.title: x.rank for x in r.iterate(plain)[8].collect()}
+    assert a.keys() == b.keys()
+    assert all(math.isclose(a[t], b[t], rel_tol=1e-12) for t in a)
