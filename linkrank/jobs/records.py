@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
+from linkrank.operators import skew
 from linkrank.operators import wiki
 from linkrank.plans.ranking import final_report
 from linkrank.plans.wiki_graph import WikiGraph, build_wiki_graph
@@ -82,7 +83,7 @@ def rank_wiki_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wanted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing pages that records link to, with linking pages and links."""
     wg = _graph(spark, tables_dir)
-    titles = wg.pages.select(F.col("title").alias("_page"))
+    titles = skew.maybe_broadcast(wg.pages.select(F.col("title").alias("_page")), wg.pages_bytes)
     red = wg.all_links.join(titles, wg.all_links["dst"] == titles["_page"], "left_anti")
     return (red.groupBy(F.col("dst").alias("target"))
             .agg(F.count_distinct("src").alias("linking_pages"),
@@ -136,8 +137,9 @@ def comma_title_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     wg = _graph(spark, tables_dir)
     comma = (wg.pages.where(F.col("title").contains(","))
              .select("title", F.regexp_replace("title", ",", "").alias("missed_target")))
-    not_pages = comma.join(wg.pages.select(F.col("title").alias("missed_target")),
-                           "missed_target", "left_anti")
+    pages = skew.maybe_broadcast(wg.pages.select(F.col("title").alias("missed_target")),
+                                 wg.pages_bytes)
+    not_pages = comma.join(pages, "missed_target", "left_anti")
     counts = (wg.all_links.groupBy(F.col("dst").alias("missed_target"))
               .agg(F.count(F.lit(1)).alias("missed_links")))
     return not_pages.join(counts, "missed_target").select("title", "missed_target", "missed_links")
