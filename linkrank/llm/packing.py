@@ -83,7 +83,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQU
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     end = end_id.to_bytes(4, "little")
-    schema = StructType([source.schema["doc_id"]]).add("piece", "int").add("start", "long") \
+    schema = StructType([source.schema["doc_id"]]).add("piece", "integer").add("start", "long") \
         .add("length", "long").add("ids_crc32", "long")
     schema = schema.add("ids", "binary") if keep_ids else schema
 

@@ -69,7 +69,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
     known = F.filter("secrets", lambda s: s["kind"].isin(base))
     return found.select("doc_id", *counts, F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
