@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces that a worker remembers; then it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: Bytes of new pieces that are encoded in one call.
 BATCH_BYTES = 1 << 20
 
