@@ -35,6 +35,8 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES
 #: Hash places of each of the three features.
 BUCKETS = 4096
 ROUNDS, RATE, STEP_TOKENS = 2, 0.5, 4096
+#: Scores stay within what single precision can take an exponential of.
+MOST_SCORE = 60
 #: Words with at least 1/FREQUENT of all tokens go to every task; there are FREQUENT at most.
 FREQUENT = 1_000_000
 _WEIGHT_ROWS = 512  # in one row of what tasks send
@@ -89,26 +91,39 @@ def _read(texts: pa.Array, own: dict[str, int]) -> Tokens:
     return Tokens(row, word, vocabulary, kinds[word], features)
 
 
-def _log_classes(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities after the words before each token."""
-    scores = weights[features[:, 0]] + weights[features[:, 1]] + weights[features[:, 2]] + weights[-1]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Unnormalised log probabilities of the classes after the words before each token."""
+    scores = weights.take(features[:, 0], 0)
+    scores += weights.take(features[:, 1], 0)
+    scores += weights.take(features[:, 2], 0)
+    scores += weights[-1]
+    return np.clip(scores, -MOST_SCORE, MOST_SCORE, out=scores)
+
+
+def _log_probability(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the probabilities of ``classes``."""
+    scores = _scores(weights, features)
+    own = scores[np.arange(len(classes)), classes]
+    return own - np.log(np.exp(scores, out=scores).sum(1))
 
 
 def _learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, tokens: Tokens) -> None:
     """Gradient steps, each feature's shortened by the gradients it has had."""
     for at in range(0, len(tokens.row), STEP_TOKENS):
         features, classes = tokens.features[at:at + STEP_TOKENS], tokens.classes[at:at + STEP_TOKENS]
-        slope = -np.exp(_log_classes(weights, features))
+        slope = _scores(weights, features)
+        np.exp(slope, out=slope)
+        slope /= -slope.sum(1, keepdims=True)
         slope[np.arange(len(classes)), classes] += 1
-        for column in features.T:
-            order = np.argsort(column)
-            rows, first, times = np.unique(column[order], return_index=True, return_counts=True)
-            total = np.add.reduceat(slope[order], first, axis=0)
+        for column in features.T.astype(np.uint16):  # sorted by radix
+            order = np.argsort(column, kind="stable")
+            column = column[order]
+            first = np.flatnonzero(np.concatenate(([True], column[1:] != column[:-1])))
+            rows = column[first]
+            total = np.add.reduceat(slope.take(order, 0), first, axis=0)
             squares[rows] += np.einsum("ij,ij->i", total, total)
-            weights[rows] += RATE * total / np.sqrt(squares[rows] + 1)[:, None]
-            seen[rows] += times
+            weights[rows] += total * (RATE / np.sqrt(squares[rows] + 1))[:, None]
+            seen[rows] += np.diff(first, append=len(column))
 
 
 def count_words(docs: DataFrame, own_text: str = "text") -> DataFrame:
@@ -217,8 +232,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, text: str = "t
         classes = np.empty(len(tokens.row))
         for at in range(0, len(classes), STEP_TOKENS):
             kinds = tokens.classes[at:at + STEP_TOKENS]
-            classes[at:at + STEP_TOKENS] = _log_classes(
-                own.weights, tokens.features[at:at + STEP_TOKENS])[np.arange(len(kinds)), kinds]
+            classes[at:at + STEP_TOKENS] = _log_probability(own.weights, tokens.features[at:at + STEP_TOKENS], kinds)
         classes = classes / np.log(10) - np.log10(own.class_sizes)[tokens.classes]
         rare = (count < 0)[tokens.word]
         offsets = np.concatenate(([0], np.cumsum(np.bincount(tokens.row[rare], minlength=rows)))).astype(np.int32)
