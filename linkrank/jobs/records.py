@@ -16,7 +16,7 @@ from linkrank.operators import skew
 from linkrank.operators import wiki
 from linkrank.plans.ranking import final_report
 from linkrank.plans.wiki_graph import WikiGraph, build_wiki_graph
-from linkrank.session import read_table, work_dir
+from linkrank.session import join_path, read_table, work_dir
 from linkrank.sources import sinks
 
 
@@ -35,7 +35,8 @@ def parse_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw ``[[...]]`` markup of every page body, in order of appearance."""
-    return wiki.extract_links(wiki.parse_pages(_records(spark, tables_dir)))
+    pages = wiki.parse_pages(_records(spark, tables_dir), deduplicate=False)
+    return wiki.extract_links(pages).distinct()  # of links, not of whole bodies
 
 
 def normalize_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,10 +127,22 @@ def duplicate_title_records(spark: SparkSession, tables_dir: str) -> DataFrame:
             .where(F.col("records") >= 2))
 
 
+def split_records(records: DataFrame, folder: str) -> None:
+    """Write good records and, with the reason, those that cannot become pages."""
+    good, bad = wiki.quarantine_bad_records(records)
+    sinks.write_quarantine(bad, join_path(folder, "quarantine"))
+    good.write.parquet(join_path(folder, "records"))
+
+
 def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records that cannot become pages, with the reason."""
-    _, bad = wiki.quarantine_bad_records(_records(spark, tables_dir))
-    return bad
+    """Records that cannot become pages, with the reason.
+
+    They are written to ``quarantine`` and the others to ``records`` of a new
+    folder in the shared work folder, where later steps read the good ones.
+    """
+    split_records(_records(spark, tables_dir), folder := work_dir(spark, "checked-records"))
+    return spark.read.schema("dump_file string, byte_offset bigint, reason string").json(
+        join_path(folder, "quarantine"))
 
 
 def comma_title_misses(spark: SparkSession, tables_dir: str) -> DataFrame:

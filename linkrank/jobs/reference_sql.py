@@ -262,13 +262,13 @@ sn AS (SELECT CAST(count(DISTINCT title) AS DOUBLE) AS n FROM valid)"""
 
 READ_RANK_STATE_SQL = STATE + "\nSELECT title, rank, outlinks FROM valid"
 RANK_CONTRIBUTIONS_SQL = STATE + """
-SELECT title AS src, unnest(outlinks) AS dst, rank / len(outlinks) AS share FROM valid
+SELECT title AS src, unnest(outlinks) AS dst, rank / len(outlinks) AS share FROM st
 WHERE len(outlinks) > 0"""
-FILTER_RANKS_SQL = STATE + "\nSELECT title, rank FROM valid WHERE rank >= 5.0::DOUBLE / (SELECT n FROM sn)"
+FILTER_RANKS_SQL = STATE + "\nSELECT title, rank FROM st WHERE rank >= 5.0::DOUBLE / (SELECT n FROM sn)"
 SORT_RANKS_SQL = STATE + """
-SELECT row_number() OVER (ORDER BY rank DESC, title) AS position, title, rank FROM valid"""
+SELECT row_number() OVER (ORDER BY rank DESC, title) AS position, title, rank FROM st"""
 REPORT_RANKS_SQL = STATE + """
-SELECT row_number() OVER (ORDER BY rank DESC, title) AS position, title, rank FROM valid
+SELECT row_number() OVER (ORDER BY rank DESC, title) AS position, title, rank FROM st
 WHERE rank >= 5.0::DOUBLE / (SELECT n FROM sn)"""
 RANK_STATE_STEP_SQL = (STATE + ",\n" + rank_ctes("spages", "sedges", n="(SELECT n FROM sn)",
                                                  iterations=1, initial="st") + """

@@ -11,30 +11,38 @@ from linkrank.operators import revisions as rev
 from linkrank.operators import skew
 from linkrank.plans.ranking import final_report
 from linkrank.session import read_table, work_dir
+from linkrank.sources.folders import VersionedTable
 
 
 def _edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "page_edits")
 
 
-def merge_latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current pages after merging every revision; the table is written.
+def merge_into_table(edits: DataFrame, table: VersionedTable) -> DataFrame:
+    """Merge a delivery of revisions into ``table`` as its next version; returns the live pages.
 
     The merged table keeps deletions so that a later, older delivery can
     never bring a deleted page back; the returned rows are the live pages.
     """
-    table = rev.merge_latest(None, rev.latest_per_page(_edits(spark, tables_dir)))
-    folder = work_dir(spark, "current-pages")
-    table.write.parquet(folder)
-    return rev.live(spark.read.parquet(folder))
+    version, current = table.latest()
+    merged = rev.merge_latest(current, rev.latest_per_page(edits))
+    return rev.live(table.write(0 if version is None else version + 1, merged))
+
+
+def merge_latest_revisions(spark: SparkSession, tables_dir: str,
+                           table_dir: str | None = None) -> DataFrame:
+    """Current pages after merging every revision into the table at ``table_dir``, by default a new one."""
+    table = VersionedTable(spark, table_dir or work_dir(spark, "current-pages"))
+    return merge_into_table(_edits(spark, tables_dir), table)
 
 
 def current_graph(pages: DataFrame):
     """(pages, edges, n) of current pages: distinct targets per page,
     targets that are not current pages dropped."""
-    titles = pages.select("title").persist(StorageLevel.MEMORY_AND_DISK)
+    linked = rev.page_links(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    titles = linked.select("title")
     n, size = skew.measured_bytes(titles, ["title"])
-    links = rev.page_links(pages).select(F.col("title").alias("src"),
+    links = linked.select(F.col("title").alias("src"),
                                          F.explode("targets").alias("dst"))
     return titles, g.drop_red_links(links, titles, pages_bytes=size), n
 

@@ -249,7 +249,7 @@ def iterate(graph: RankGraph, iterations: int = ITERATIONS, damping: float = DAM
     return out
 
 
-def pagerank(pages: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
+def run_ranking(pages: DataFrame, edges: DataFrame, iterations: int = ITERATIONS,
              damping: float = DAMPING, snapshots: Iterable[int] | None = None,
              n: int | None = None) -> tuple[RankGraph, dict[int, DataFrame]]:
     """Prepare the graph and run the updates; see :func:`iterate`."""

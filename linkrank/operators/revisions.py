@@ -74,10 +74,11 @@ def link_changes(edits: DataFrame) -> DataFrame:
     Identical repeated rows count once; a deletion has no targets; the
     first revision of a page adds all its targets.
     """
-    revs = (with_page(edits.dropDuplicates(["edit_id"]))
+    revs = (with_page(edits)
             .select("edit_id", "title", "rev_time",
                     F.array_sort(F.array_distinct(markup.body_targets(
-                        F.coalesce(F.col("wikitext"), F.lit(""))))).alias("targets")))
+                        F.coalesce(F.col("wikitext"), F.lit(""))))).alias("targets"))
+            .distinct())  # rows without their text
     paired = with_previous(revs, "title", ["rev_time", "edit_id"], ["targets"])
     prev = F.coalesce(F.col("prev_targets"), empty_strings())
     return paired.select(

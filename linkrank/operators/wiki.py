@@ -24,17 +24,18 @@ def _has_title(title: str = "title"):
     return F.col(title).isNotNull() & (F.col(title) != "")
 
 
-def parse_pages(records: DataFrame) -> DataFrame:
+def parse_pages(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per distinct record with a non-empty title: title and body.
 
-    Columns: dump_file, byte_offset, title, body.
+    Columns: dump_file, byte_offset, title, body. Callers that reduce the
+    bodies can do so first and drop repeated rows then (``deduplicate=False``).
     """
-    return (records
+    pages = (records
             .select(*RECORD_KEY,
                     markup.page_title("xml").alias("title"),
                     markup.page_body("xml").alias("body"))
-            .where(_has_title())
-            .distinct())
+            .where(_has_title()))
+    return pages.distinct() if deduplicate else pages
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

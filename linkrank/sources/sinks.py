@@ -1,9 +1,8 @@
 """Writers for the text formats: link lists, rank state, rankings, counts.
 
 Lists and states are written by all tasks in parallel (one part file per
-partition). Rankings and the page count are single files by definition;
-rankings are sorted in parallel (range partitioned) and only concatenated
-in order by the one writing task.
+partition). Rankings and the page count are single files by definition, so
+one task writes them and sorts the ranking.
 """
 
 from __future__ import annotations
@@ -17,11 +16,9 @@ from linkrank.functions import text
 def write_lines(lines: DataFrame, path: str, single_file: bool = False,
                 order_by: str | None = None) -> None:
     """Write column ``line`` as plain text (no quoting, no header)."""
-    out = lines
-    if order_by is not None:
-        out = out.orderBy(order_by)
-    if single_file:
-        out = out.coalesce(1)
+    out = lines.repartition(1) if single_file else lines
+    if order_by is not None:  # after the move into one task, which keeps no order
+        out = out.sortWithinPartitions(order_by)
     out.select("line").write.mode("errorifexists").text(path)
 
 

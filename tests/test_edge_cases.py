@@ -32,7 +32,7 @@ def test_records_sharing_a_title_merge(spark):
     assert wg.n == 3
     degs = {x.title: x.out_degree for x in g.out_degrees(wg.edges, wg.pages).collect()}
     assert degs["A_B"] == 3
-    _, states = r.pagerank(wg.pages, wg.edges, snapshots=[1])
+    _, states = r.run_ranking(wg.pages, wg.edges, snapshots=[1])
     got = {x.title: x.rank for x in states[1].collect()}
     assert math.isclose(got["A_B"], 0.05, abs_tol=1e-12)
     assert math.isclose(got["C"], 0.238888888889, abs_tol=1e-12)
@@ -48,7 +48,7 @@ def test_record_read_twice_counts_once(spark):
 
 def test_numeric_titles_are_ordinary(spark):
     wg = build_wiki_graph(records(spark, page("A", "[[1999]]"), page("1999", "[[A]]")))
-    _, states = r.pagerank(wg.pages, wg.edges, snapshots=[1, 8])
+    _, states = r.run_ranking(wg.pages, wg.edges, snapshots=[1, 8])
     for k in (1, 8):
         for x in states[k].collect():
             assert math.isclose(x.rank, 0.5, abs_tol=1e-15)

@@ -43,7 +43,7 @@ def test_matches_brute_force_and_laws(spark, seed):
     pages, edges = random_graph(seed)
     pdf = spark.createDataFrame([(p,) for p in pages], "title string")
     edf = spark.createDataFrame(edges, "src string, dst string")
-    graph, states = r.pagerank(pdf, edf, snapshots=range(0, 9))
+    graph, states = r.run_ranking(pdf, edf, snapshots=range(0, 9))
     expect = brute_force(pages, edges, 8)
     n = len(pages)
     totals = {}
@@ -65,7 +65,7 @@ def test_resuming_equals_an_unbroken_run(spark):
     pages, edges = random_graph(11)
     pdf = spark.createDataFrame([(p,) for p in pages], "title string")
     edf = spark.createDataFrame(edges, "src string, dst string")
-    graph, states = r.pagerank(pdf, edf, snapshots=[3, 8])
+    graph, states = r.run_ranking(pdf, edf, snapshots=[3, 8])
     saved = states[3].select("title", "rank")
     resumed = r.iterate(graph, initial=saved, start=3)[8]
     a = {x.title: x.rank for x in states[8].collect()}
@@ -93,7 +93,7 @@ def test_hot_sources_are_spread_and_ranks_unchanged(spark):
 def test_no_pages(spark):
     pdf = spark.createDataFrame([], "title string")
     edf = spark.createDataFrame([], "src string, dst string")
-    graph, states = r.pagerank(pdf, edf)
+    graph, states = r.run_ranking(pdf, edf)
     assert graph.n == 0 and states[8].count() == 0
     assert r.report(states[8].select("title", "rank"), 0).count() == 0
 
