@@ -89,7 +89,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQU
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 24 << 20):
+            for part in slices(batch, "text", 12 << 20):
                 documents = id_bytes(tokenizer).encode(part.column("text"), b"".join)
                 owner, pieces = [], []
                 for row, ids in enumerate(documents):

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Pieces that a worker remembers; then it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Bytes of new pieces that are encoded in one call.
 BATCH_BYTES = 1 << 20
 
@@ -106,3 +106,9 @@ def lengths(path: str) -> PieceEncoder:
 def id_bytes(path: str) -> PieceEncoder:
     """This worker's encoder that keeps ids as little-endian unsigned 32-bit numbers."""
     return PieceEncoder(path, lambda encoded: array("I", encoded.ids).tobytes())
+
+
+def forget_pieces() -> None:
+    """Free what this worker remembers, for other work that needs the memory."""
+    lengths.cache_clear()
+    id_bytes.cache_clear()
