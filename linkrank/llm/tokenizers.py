@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 #: Pieces that a worker remembers; then it starts anew.
 REMEMBERED = 500_000
 #: Bytes of new pieces that are encoded in one call.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 16
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The vocabulary file ``name`` in ``folder``, by default that in TOKENIZER_DIR."""
