@@ -22,9 +22,9 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts of no language; texts without a stated language get the one found."""
-    found = language.identify_language(docs, language.learn_prototypes(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN) \
-        .withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language.identify_language(docs, language.learn_prototypes(docs), names=("_language", "_score"))
+    return found.where(F.col("_language") != language.UNKNOWN) \
+        .withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

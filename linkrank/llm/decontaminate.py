@@ -13,10 +13,11 @@ matches; repeated rows are judged alike.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from linkrank.llm.words import TERMS, split_words, with_text_columns
 #: Item text put into one automaton; more text is matched in further passes.
 BLOCK_BYTES = 1 << 20
 FOUND = "n_words long, leaks array<struct<start:int,stop:int>>, leaked_items array<string>"
+#: What one pass tells the next.
+SO_FAR = "_leaks array<struct<start:int,stop:int>>, _leaked array<string>"
 _WORD = re.compile(rb"[^ ]+")
 
 
@@ -149,33 +152,40 @@ def _automata(items: DataFrame, item_id: str, text: str, window: int) -> Iterato
              for r, a, b in zip(found, words.starts, words.starts[1:])), window)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
-               item_id: str = "item_id", item_text: str = "text", keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``n_words``, ``leaks`` (word spans, end exclusive) and ``leaked_items``.
-
-    Words are runs of ASCII letters and digits and of non-ASCII characters, A
-    to Z lower-cased. Columns of ``docs`` with these names are replaced. Items
-    of more than ``BLOCK_BYTES`` of text take one pass for each block.
-    """
+def _scan(docs: DataFrame, items: DataFrame, window: int, text: str, item_id: str, item_text: str, added: str,
+          finish: Callable[..., list], keep_text: bool) -> DataFrame:
+    """``docs`` with the columns ``added``, which ``finish`` makes of texts, word counts, leaks and leaked items."""
     spark = docs.sparkSession
     automata = list(_automata(items, item_id, item_text, window))
     for number, automaton in enumerate(automata):
         shared = spark.sparkContext.broadcast(automaton)
         first, last = number == 0, number == len(automata) - 1
 
-        def compute(batch: pa.RecordBatch, shared=shared, first=first) -> list:
-            counts, spans, items = _leaks(batch.column(text), shared.value)
+        def compute(batch: pa.RecordBatch, shared=shared, first=first, last=last) -> list:
+            counts, spans, leaked = _leaks(batch.column(text), shared.value)
             if not first:  # add to what the passes before have found
-                for row, before in enumerate(batch.column("leaks").to_pylist()):
+                for row, before in enumerate(batch.column("_leaks").to_pylist()):
                     spans[row] += [(s["start"], s["stop"]) for s in before]
-                for row, before in enumerate(batch.column("leaked_items").to_pylist()):
-                    items[row] |= set(before)
-            return [counts, [_merged(s) for s in spans], [sorted(i) for i in items]]
+                for row, before in enumerate(batch.column("_leaked").to_pylist()):
+                    leaked[row] |= set(before)
+            leaks, names = [_merged(s) for s in spans], [sorted(i) for i in leaked]
+            return finish(batch.column(text), counts, leaks, names) if last else [leaks, names]
 
-        docs = with_text_columns(docs, text, FOUND, compute, keep_text or not last)
+        docs = with_text_columns(docs, text, added if last else SO_FAR, compute, keep_text or not last)
         if not last:
             docs = docs.checkpoint()
-    return docs
+    return docs.drop("_leaks", "_leaked")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
+               item_id: str = "item_id", item_text: str = "text", keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``n_words``, ``leaks`` (word spans, end exclusive) and ``leaked_items``.
+
+    Words are runs of ASCII letters and digits and of non-ASCII characters, A
+    to Z lower-cased. Columns of ``docs`` with these names are replaced. Items
+    of more than ``BLOCK_BYTES`` of text take one pass for each block.
+    """
+    return _scan(docs, items, window, text, item_id, item_text, FOUND, lambda texts, *found: list(found), keep_text)
 
 
 def _without(text: bytes, leaks: list[dict[str, int]]) -> bytes:
@@ -189,18 +199,18 @@ def _without(text: bytes, leaks: list[dict[str, int]]) -> bytes:
 
 def remove_leaks(docs: DataFrame, items: DataFrame, window: int = 10, text: str = "text",
                  item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` without the leaked passages; other words and documents stay as they are.
+    """``docs`` without the leaked passages; other words, columns and documents stay as they are.
 
     A document that was nothing but leaks keeps what stood between them, such
     as punctuation. Nulls stay null.
     """
-    columns = docs.columns
-    found = find_leaks(docs, items, window, text, item_id, item_text)
-
-    def compute(batch: pa.RecordBatch) -> list:
-        texts = batch.column(text)
-        return [pa.array([None if t is None else _without(t, leaks) if leaks else t for t, leaks in zip(
-            texts.cast(pa.large_binary()).to_pylist(), batch.column("leaks").to_pylist())],
-            pa.binary()).cast(pa.string())]
-
-    return with_text_columns(found, text, f"`{text}` string", compute).select(columns)
+    def cut(texts: pa.Array, counts: np.ndarray, leaks: list, names: list) -> list:
+        # Only texts with a leak are taken out of the column.
+        rows = [row for row, spans in enumerate(leaks) if spans]
+        whole = texts.cast(pa.large_binary())
+        changed = [_without(whole[row].as_py(), leaks[row]) for row in rows]
+        mask = np.zeros(len(texts), bool)
+        mask[rows] = True
+        return [pc.replace_with_mask(whole, pa.array(mask), pa.array(changed, pa.large_binary())).cast(pa.string())]
+
+    return _scan(docs, items, window, text, item_id, item_text, f"`{text}` string", cut, True).select(docs.columns)

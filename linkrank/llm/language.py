@@ -118,8 +118,8 @@ def learn_prototypes(docs: DataFrame, lang: str = "lang", text: str = "text") ->
 
 
 def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text",
-                      keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the cosine with that language (at least 0).
+                      keep_text: bool = True, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the language found and a score (columns ``names``), the cosine with that language (at least 0).
 
     A null text, one without a letter, and any text when there are no
     prototypes get ``und`` and 0. Of equally near languages the first by name
@@ -128,7 +128,7 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
     directions = prototypes.directions.astype(np.float32)
 
     def compute(batch: pa.RecordBatch) -> list:
-        names: list[str] = [UNKNOWN] * batch.num_rows
+        found: list[str] = [UNKNOWN] * batch.num_rows
         scores = np.zeros(batch.num_rows)
         rows, numbers, counts, vectors = _bindings(batch.column(text))
         starts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
@@ -137,8 +137,8 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
                 bundle = counts[a:b].astype(np.float32) @ vectors[numbers[a:b]]
                 near = directions @ bundle
                 best = int(near.argmax())
-                names[row] = prototypes.languages[best]
+                found[row] = prototypes.languages[best]
                 scores[row] = min(1.0, max(0.0, float(near[best]) / max(float(np.linalg.norm(bundle)), 1e-12)))
-        return [names, scores]
+        return [found, scores]
 
-    return with_text_columns(docs, text, "lang_pred string, score double", compute, keep_text)
+    return with_text_columns(docs, text, f"`{names[0]}` string, `{names[1]}` double", compute, keep_text)

@@ -159,29 +159,29 @@ def _spans(text: Column, order: int, rule: Rule) -> Column:
     return F.aggregate(matches, start, add, lambda end: end["spans"])
 
 
-def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
-    """``docs`` with ``secrets``: start, stop (exclusive, in characters) and kind of each.
+def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text", found: str = "secrets") -> DataFrame:
+    """``docs`` with the column ``found``: start, stop (exclusive, in characters) and kind of each.
 
     Spans are ordered by start and then by their rule's place in ``rules``;
     those of different rules may overlap. A null text has none, and repeated
-    texts are searched in each row. A column named ``secrets`` is replaced.
+    texts are searched in each row. A column with the new name is replaced.
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern)) != _ANY}
-    docs = docs.drop("secrets")
+    docs = docs.drop(found)
     joined = docs.withColumn("_rules", F.array().cast("array<string>"))
     if queries:
         folder = work_dir(docs.sparkSession, "secret-candidates")
         _candidates(docs, queries, text).write.parquet(folder)
-        found = docs.sparkSession.read.parquet(folder).select(F.col("key").alias("_key"), F.col("rules").alias("_rules"))
-        size = found.count() * (64 + 16 * len(queries))
-        joined = docs.join(maybe_broadcast(found, size), _key(F.col(text)) == F.col("_key"), "left").drop("_key")
+        listed = docs.sparkSession.read.parquet(folder).select(F.col("key").alias("_key"), F.col("rules").alias("_rules"))
+        size = listed.count() * (64 + 16 * len(queries))
+        joined = docs.join(maybe_broadcast(listed, size), _key(F.col(text)) == F.col("_key"), "left").drop("_key")
     none = F.array().cast(SPAN)
     spans = [F.when((F.array_contains("_rules", rule.kind) if rule.kind in queries else F.lit(True))
                     & F.col(text).rlike(rule.pattern), _spans(F.col(text), order, rule)).otherwise(none)
              for order, rule in enumerate(rules)]
     ordered = F.transform(F.array_sort(F.concat(*spans)), lambda s: F.struct(
         s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind")))
-    return joined.withColumn("secrets", ordered).drop("_rules")
+    return joined.withColumn(found, ordered).drop("_rules")
 
 
 def redact_secrets(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text") -> DataFrame:
@@ -195,7 +195,7 @@ def redact_secrets(docs: DataFrame, rules: list[Rule] = RULES, text: str = "text
             .otherwise(F.struct(state["out"].alias("out"), F.greatest(state["at"], span["stop"]).alias("at")))
 
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    cut = F.aggregate("secrets", start, replace, lambda end: F.concat(
+    cut = F.aggregate("_secrets", start, replace, lambda end: F.concat(
         end["out"], F.substring(whole, end["at"] + 1, F.length(whole))))
-    return (find_secrets(docs, rules, text)
-            .withColumn(text, F.when(F.size("secrets") > 0, cut).otherwise(whole)).select(docs.columns))
+    return (find_secrets(docs, rules, text, "_secrets")
+            .withColumn(text, F.when(F.size("_secrets") > 0, cut).otherwise(whole)).select(docs.columns))
