@@ -107,6 +107,18 @@ def _log_probability(weights: np.ndarray, features: np.ndarray, classes: np.ndar
     return own - np.log(np.exp(scores, out=scores).sum(1))
 
 
+def _group_sums(values: np.ndarray, first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Sum each run of ``count`` rows from ``first``, in place, by pairs of rows, pairs of pairs and so on."""
+    place = np.arange(len(values)) - np.repeat(first, count)
+    left = np.repeat(count, count) - place  # rows from here to the end of the run
+    rows, step = np.flatnonzero((place % 2 == 0) & (left > 1)), 1
+    while len(rows):
+        values[rows] += values.take(rows + step, 0)
+        step *= 2
+        rows = rows[(place[rows] % (2 * step) == 0) & (left[rows] > step)]
+    return values.take(first, 0)
+
+
 def _learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, tokens: Tokens) -> None:
     """Gradient steps, each feature's shortened by the gradients it has had."""
     for at in range(0, len(tokens.row), STEP_TOKENS):
@@ -119,11 +131,12 @@ def _learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, tokens: T
             order = np.argsort(column, kind="stable")
             column = column[order]
             first = np.flatnonzero(np.concatenate(([True], column[1:] != column[:-1])))
-            rows = column[first]
-            total = np.add.reduceat(slope.take(order, 0), first, axis=0)
+            rows, count = column[first], np.diff(first, append=len(column))
+            total = _group_sums(slope.take(order, 0), first, count)
             squares[rows] += np.einsum("ij,ij->i", total, total)
-            weights[rows] += total * (RATE / np.sqrt(squares[rows] + 1))[:, None]
-            seen[rows] += np.diff(first, append=len(column))
+            total *= (RATE / np.sqrt(squares[rows] + 1))[:, None]
+            weights[rows] += total
+            seen[rows] += count
 
 
 def count_words(docs: DataFrame, own_text: str = "text") -> DataFrame:
