@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkrank.llm import decontaminate, language, near_duplicates, packing, secrets
 from linkrank.llm.queries import END_ID, PACKING_TOKENIZER
 from linkrank.llm.tokenizers import tokenizer_path
+from linkrank.llm.words import text_batches
 from linkrank.session import read_table, work_dir
 
 
@@ -22,6 +23,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts of no language; texts without a stated language get the one found."""
+    text_batches(spark)
     found = language.identify_language(docs, language.learn_prototypes(docs), names=("_language", "_score"))
     return found.where(F.col("_language") != language.UNKNOWN) \
         .withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
@@ -29,11 +31,13 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    text_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts."""
+    text_batches(spark)
     return _counted(decontaminate.remove_leaks(docs, read_table(spark, tables_dir, "benchmark")))
 
 
@@ -44,6 +48,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place all texts in training sequences."""
+    text_batches(spark)
     return packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID)
 
 

@@ -18,7 +18,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tokenizers import forget_pieces
 from linkrank.llm.words import binary_column, slices, with_text_columns
 
 DIMENSIONS = 1024
@@ -88,7 +87,6 @@ def learn_prototypes(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     source = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forget_pieces()
         sums: dict[str, np.ndarray] = {}
         texts: dict[str, int] = {}
         for batch in batches:

@@ -13,11 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Texts handled together, in bytes; one longer text is handled alone.
 SLICE_BYTES = 8 << 20
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BYTE = np.arange(256, dtype=np.uint8)
 #: Byte tables applied before splitting at white space. TOKENS only lowers A to Z;
@@ -56,6 +57,16 @@ def split_words(texts: pa.Array, table: np.ndarray = TOKENS) -> Words:
     return Words(coded.indices.to_numpy(), starts, coded.dictionary)
 
 
+def text_batches(spark: SparkSession) -> None:
+    """Let Spark send texts to Python in batches of about ``SLICE_BYTES``, unless the session has its own size.
+
+    A batch is held by the executor and by its worker at once, so Spark's
+    default of 64 MB takes several times that for every core.
+    """
+    if _BATCH_KEY not in spark.conf.getAll:
+        spark.conf.set(_BATCH_KEY, str(SLICE_BYTES))
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts have about ``most`` bytes together."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(
