@@ -7,6 +7,7 @@ byte_offset are one record read twice and count once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from linkrank.operators import graph as g
 from linkrank.operators import rank as r
 from linkrank.operators import skew
 from linkrank.operators import wiki
+from linkrank.operators.order import ordered_positions
 from linkrank.plans.ranking import final_report
 from linkrank.plans.wiki_graph import WikiGraph, build_wiki_graph
 from linkrank.session import join_path, read_table, work_dir
@@ -91,6 +93,30 @@ def wanted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("links")))
 
 
+def top_linked_pages_by_namespace(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The k most linked targets of each namespace, missing pages included; ties at the cut kept."""
+    wg = _graph(spark, tables_dir)
+    target = F.col("target")
+    counted = (wg.all_links.groupBy(F.col("dst").alias("target")).agg(F.count(F.lit(1)).alias("in_links"))
+               .withColumn("namespace", F.when(target.startswith("File:"), "File")
+                           .when(target.startswith("Category:"), "Category").otherwise("none"))
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    cut = F.lit(None).cast("long")
+    for namespace in ("File", "Category", "none"):  # k counts each, merged from every partition's own
+        least = (counted.where(F.col("namespace") == namespace).select("in_links")
+                 .orderBy(F.desc("in_links")).limit(k).agg(F.min("in_links")).first()[0])
+        cut = F.when(F.col("namespace") == namespace, F.lit(least).cast("long")).otherwise(cut)
+    placed = ordered_positions(counted.where(F.col("in_links") >= cut),
+                               [F.col("namespace").asc(), F.col("in_links").desc(), target.asc()], "_place")
+    starts = placed.groupBy("namespace").agg(F.min("_place").alias("_start"))
+    totals = counted.groupBy("namespace").agg(F.sum("in_links").alias("namespace_links"))
+    titles = wg.pages.select(F.col("title").alias("_page"))
+    return (placed.join(F.broadcast(starts.join(totals, "namespace")), "namespace")  # three rows
+            .join(skew.maybe_broadcast(titles, wg.pages_bytes), target == F.col("_page"), "left")
+            .select("namespace", (F.col("_place") - F.col("_start") + 1).alias("position"), "target", "in_links",
+                    F.col("_page").isNotNull().alias("is_page"), "namespace_links"))
+
+
 def dead_end_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages without surviving out-links, with their in-degree."""
     wg = _graph(spark, tables_dir)

@@ -122,6 +122,14 @@ RANK_WIKI_RECORDS_SQL = RECORDS + ",\n" + rank_ctes() + "\n" + report_of(f"r{ITE
 WANTED_PAGES_SQL = RECORDS + """
 SELECT dst AS target, count(DISTINCT src)::BIGINT AS linking_pages, count(*)::BIGINT AS links
 FROM alllinks WHERE dst NOT IN (SELECT title FROM vertices) GROUP BY dst"""
+TOP_LINKED_PAGES_BY_NAMESPACE_SQL = RECORDS + """,
+c AS (SELECT CASE WHEN dst LIKE 'File:%' THEN 'File' WHEN dst LIKE 'Category:%' THEN 'Category' ELSE 'none' END
+             AS namespace, dst AS target, count(*)::BIGINT AS in_links FROM alllinks GROUP BY dst),
+o AS (SELECT *, row_number() OVER (PARTITION BY namespace ORDER BY in_links DESC, target) AS position,
+             rank() OVER (PARTITION BY namespace ORDER BY in_links DESC) AS place,
+             (sum(in_links) OVER (PARTITION BY namespace))::BIGINT AS namespace_links FROM c)
+SELECT namespace, position, target, in_links, target IN (SELECT title FROM vertices) AS is_page, namespace_links
+FROM o WHERE place <= 100"""
 DEAD_END_PAGES_SQL = RECORDS + """
 SELECT v.title, (SELECT count(*) FROM edges e WHERE e.dst = v.title)::BIGINT AS in_degree
 FROM vertices v WHERE v.title NOT IN (SELECT src FROM edges)"""
