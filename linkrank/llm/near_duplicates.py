@@ -3,18 +3,15 @@
 Two small collections of bands are computed for each text. A table key is a
 pair of bands, one of each collection, so 14 + 14 bands of three hashes serve
 196 tables of six hashes. Texts that share a key are candidates; the most
-connected text of a bucket, its hub, stands for it, and candidates are
-compared with their hub and with each other on their full sets of shingles.
-
-Two texts linked to each other that share a bucket with a hub are both at
-least ``REACH`` similar to it if one of them is linked to it (Jaccard distance
-keeps the triangle inequality), so each hub's surroundings are searched in
-full. Large surroundings are searched in blocks of bounded size.
+connected text of a bucket, its hub, stands for it, and all texts of its
+buckets are compared on their full sets of shingles, also those unlike the
+hub: two of them may still be near copies of each other. Large surroundings
+are searched in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -108,52 +105,57 @@ def _near_hubs(sets: DataFrame) -> DataFrame:
     return near
 
 
-def _linked(sets: list[np.ndarray], hub: int, least: float) -> tuple[list[tuple[int, int]], list[int]]:
-    """Links that join all connected sets near the hub, and the near sets not connected with it.
+def _connected_with(sets: list[np.ndarray], seeds: Iterable[int], least: float) -> np.ndarray:
+    """For each set, the first of ``seeds`` that links connect it with, or -1.
 
-    From each set reached, only those not reached yet are looked at, so the
-    many copies around a hub cost one comparison each.
+    Linked sets share so many shingles that, with both sorted rarest first, one
+    shared shingle is among the first few (the prefix) of each. Only sets with a
+    common prefix shingle are compared. A set once reached is not looked at
+    again, so the many copies in a group cost one comparison each.
     """
-    _, elements = np.unique(np.concatenate(sets), return_inverse=True)
+    _, elements, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.empty(len(held), np.int64)
+    order[np.argsort(held, kind="stable")] = np.arange(len(held))  # rarest first
     lengths = np.array([len(s) for s in sets])
-    ends = np.cumsum(lengths)
-    marked = np.zeros(int(elements.max()) + 1, bool)
-    rest, flat = np.arange(len(sets)), elements
-
-    def similarity(one: int) -> np.ndarray:
-        own = elements[ends[one] - lengths[one]:ends[one]]
+    firsts = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    elements = np.sort(owner * len(held) + order[elements]) - owner * len(held)
+    starts = lengths - np.ceil(least * lengths - 1e-9).astype(np.int64) + 1
+    prefix = np.flatnonzero(np.arange(len(elements)) - firsts[owner] < starts[owner])
+    prefix = prefix[np.argsort(elements[prefix], kind="stable")]
+    holders = owner[prefix]
+    ends = np.cumsum(np.bincount(elements[prefix], minlength=len(held)))
+    left: dict[int, np.ndarray] = {}  # holders of a prefix shingle that were not reached when last looked at
+    marked, found = np.zeros(len(held), bool), np.full(len(sets), -1)
+
+    def linked(one: int) -> np.ndarray:
+        near = [holders[:0]]
+        for e in elements[firsts[one]:firsts[one] + starts[one]].tolist():
+            some = left[e] if e in left else holders[ends[e - 1] if e else 0:ends[e]]
+            if len(some):
+                left[e] = some = some[found[some] < 0]
+                near.append(some)
+        near = np.unique(np.concatenate(near))
+        if not len(near):
+            return near
+        sizes = lengths[near]
+        begins = np.cumsum(sizes) - sizes
+        own = elements[firsts[one]:firsts[one] + lengths[one]]
         marked[own] = True
-        starts = np.cumsum(lengths[rest]) - lengths[rest]
-        both = np.add.reduceat(marked[flat].astype(np.int32), starts)
+        both = np.add.reduceat(marked[elements[np.arange(sizes.sum()) + np.repeat(firsts[near] - begins, sizes)]]
+                               .astype(np.int32), begins)
         marked[own] = False
-        return both / (lengths[rest] + lengths[one] - both)
-
-    def keep(which: np.ndarray) -> None:
-        nonlocal rest, flat
-        flat = flat[np.repeat(which, lengths[rest])]
-        rest = rest[which]
-
-    keep(similarity(hub) >= 2 * least - 1 - 1e-9)
-    links, outside, seed = [], [], hub
-    while len(rest):
-        keep(rest != seed)
-        reached = [seed]
-        while reached and len(rest):
-            one = reached.pop()
-            # As whole numbers, as a share of exactly `least` counts.
-            found = similarity(one) >= least - 1e-12
-            links += [(seed, int(other)) for other in rest[found]]
-            reached += rest[found].tolist()
-            if found.any():
-                keep(~found)
-        if seed != hub:
-            outside += [seed, *(b for a, b in links if a == seed)]
-        if len(rest):
-            seed = int(rest[0])
-            if len(rest) == 1:
-                outside.append(seed)
-                break
-    return links, outside
+        # A share of exactly `least` counts.
+        return near[both / (sizes + lengths[one] - both) >= least - 1e-12]
+
+    for seed in seeds:
+        reached = [seed] if found[seed] < 0 else []
+        found[reached] = seed
+        while reached:
+            more = linked(reached.pop())
+            found[more] = seed
+            reached += more.tolist()
+    return found
 
 
 def _search(near: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
@@ -165,7 +167,10 @@ def _search(near: DataFrame, texts: DataFrame, size: int, least: float) -> DataF
         hub = table.column("hub")[0].as_py()
         sets = [s for batch in table.select(["text"]).to_batches() for part in slices(batch, "text")
                 for s in shingle_sets(part.column("text"), size)]
-        links, outside = _linked(sets, keys.index(hub), least) if hub in keys else ([], [])
+        start = keys.index(hub)
+        seeds = _connected_with(sets, [start, *range(len(sets))], least).tolist()
+        links = [(a, b) for b, a in enumerate(seeds) if a != b]
+        outside = [b for b, a in enumerate(seeds) if a != start]
         one = [keys[a] for a, _ in links] + [keys[a] for a in outside]
         other = [keys[b] for _, b in links] + [None] * len(outside)
         return pa.table({"hub": pa.array([hub] * len(one), pa.binary()), "one": pa.array(one, pa.binary()),
