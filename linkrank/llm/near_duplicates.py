@@ -15,18 +15,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import Words, slices, split_words
+from linkrank.llm.words import Words, binary_column, slices, split_words
 from linkrank.operators.skew import maybe_broadcast
 from linkrank.session import work_dir
 
 BANDS, BAND_HASHES = 14, 3
-#: Shingles of the sets that one task compares at a time.
-BLOCK_SHINGLES = 1_000_000
+#: Shingles in a block of sets; a task compares one block or two at a time. Texts with few distinct shingles
+#: count by their length, a shingle for each ``SHINGLE_BYTES``.
+BLOCK_SHINGLES, SHINGLE_BYTES = 1_000_000, 16
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(1, 2**63, 2 * BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,19 +73,21 @@ def _bands(shingles: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
-    """``doc_id, text_key, n_shingles, set_key, bands`` of ``doc_id, text``; equal sets, equal keys."""
+    """``doc_id, text_key, n_shingles, weight, set_key, bands`` of ``doc_id, text``; equal sets, equal keys."""
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, n_shingles long, " \
-             "set_key binary, bands array<long>"
+             "weight long, set_key binary, bands array<long>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
+                lengths = np.array([len(s) for s in sets], np.int64)
+                sizes = pc.binary_length(binary_column(part.column("text"))).to_numpy() // SHINGLE_BYTES
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
+                    [part.column("doc_id"), part.column("text_key"), pa.array(lengths), pa.array(np.maximum(lengths, sizes)),
                      pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                      pa.array([_bands(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                    names=["doc_id", "text_key", "n_shingles", "set_key", "bands"])
+                    names=["doc_id", "text_key", "n_shingles", "weight", "set_key", "bands"])
 
     return docs.mapInArrow(run, schema)
 
@@ -159,24 +163,29 @@ def _connected_with(sets: list[np.ndarray], seeds: Iterable[int], least: float)
 
 
 def _search(near: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
-    """``hub, one, other``: links found in each block of ``near``; ``other`` is null for sets left outside."""
-    rows = near.join(texts, "set_key").select("hub", "block", "set_key", "text")
+    """``hub, one, other``: links found in each ``hub, part, block`` of ``near``.
+
+    Links are searched from the sets marked ``start``, the hub first; ``other``
+    is null for those not connected with the hub.
+    """
+    rows = near.join(texts, "set_key").select("hub", "part", "block", "set_key", "start", "text")
 
     def run(table: pa.Table) -> pa.Table:
         keys = table.column("set_key").to_pylist()
         hub = table.column("hub")[0].as_py()
+        starts = np.flatnonzero(table.column("start").to_numpy()).tolist()
+        starts.sort(key=lambda i: keys[i] != hub)
         sets = [s for batch in table.select(["text"]).to_batches() for part in slices(batch, "text")
                 for s in shingle_sets(part.column("text"), size)]
-        start = keys.index(hub)
-        seeds = _connected_with(sets, [start, *range(len(sets))], least).tolist()
-        links = [(a, b) for b, a in enumerate(seeds) if a != b]
-        outside = [b for b, a in enumerate(seeds) if a != start]
+        seeds = _connected_with(sets, starts, least).tolist()
+        links = [(a, b) for b, a in enumerate(seeds) if a not in (b, -1)]
+        outside = [i for i in starts if keys[seeds[i]] != hub]
         one = [keys[a] for a, _ in links] + [keys[a] for a in outside]
         other = [keys[b] for _, b in links] + [None] * len(outside)
         return pa.table({"hub": pa.array([hub] * len(one), pa.binary()), "one": pa.array(one, pa.binary()),
                          "other": pa.array(other, pa.binary())})
 
-    return rows.groupBy("hub", "block").applyInArrow(run, "hub binary, one binary, other binary")
+    return rows.groupBy("hub", "part", "block").applyInArrow(run, "hub binary, one binary, other binary")
 
 
 def _saved(frame: DataFrame, path: str) -> DataFrame:
@@ -184,15 +193,19 @@ def _saved(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def _blocks() -> Column:
+    """How many blocks the sets of a group fill."""
+    return F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int")
+
+
 def _find_links(sets: DataFrame, docs: DataFrame, size: int, least: float, folder: str) -> DataFrame:
     """Links ``one, other`` that connect all sets of a group."""
     near = _saved(_near_hubs(sets), f"{folder}/near")
-    sizes = near.join(sets.select("set_key", "n_shingles"), "set_key").groupBy("hub").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = near.join(sizes, "hub")
+    weighed = near.join(sets.select("set_key", "weight"), "set_key")
+    sizes = weighed.groupBy("hub").agg(_blocks().alias("blocks"))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)  # the hub is in each block
-    placed = _saved(placed.select("hub", "blocks", "set_key", F.explode(
+    placed = _saved(weighed.join(sizes, "hub").select("hub", "set_key", "weight", F.explode(
         F.when(F.col("hub") == F.col("set_key"), every).otherwise(F.array(block))).alias("block")), f"{folder}/placed")
     # One text stands for all with the same set.
     wanted = near.select("set_key").distinct().join(sets.select("set_key", "sample"), "set_key") \
@@ -201,17 +214,25 @@ def _find_links(sets: DataFrame, docs: DataFrame, size: int, least: float, folde
     texts = docs.join(maybe_broadcast(wanted, 64 * count),
                       F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key"))) \
         .select("set_key", "text").dropDuplicates(["set_key"])
-    found = _saved(_search(placed, texts, size, least), f"{folder}/found")
+    first = placed.select("hub", F.lit(0).alias("part"), "block", "set_key", F.lit(True).alias("start"))
+    found = _saved(_search(first, texts, size, least), f"{folder}/found")
     links = found.where("other is not null").select("one", "other")
-    # Sets that one block left outside may be linked to sets in the hub's other blocks.
-    outside = found.where("other is null").select("hub", F.col("one").alias("set_key")).distinct() \
-        .join(sizes.where("blocks > 1"), "hub")
+    # Sets that one block left outside may be linked to sets in the hub's other blocks. They are
+    # dealt out to parts, and each part is searched with each block.
+    outside = _saved(found.where("other is null").select("hub", F.col("one").alias("set_key"))
+                     .join(sizes.where("blocks > 1"), "hub").join(sets.select("set_key", "weight"), "set_key"),
+                     f"{folder}/outside")
     if outside.isEmpty():
         return links
-    again = outside.select("hub", "set_key", F.explode(every).alias("block"))
-    blocks = placed.join(outside.select("hub").distinct(), "hub", "left_semi").select("hub", "set_key", "block")
-    more = _search(blocks.unionByName(again).distinct(), texts, size, least)
-    return links.unionByName(_saved(more, f"{folder}/found-again").where("other is not null").select("one", "other"))
+    parts = outside.groupBy("hub").agg(_blocks().alias("parts"))
+    part = F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("parts")).cast("int")  # not in step with the blocks
+    again = outside.join(parts, "hub").select("hub", part.alias("part"), F.explode(every).alias("block"), "set_key",
+                                              F.lit(True).alias("start"))
+    blocks = placed.join(parts, "hub").select("hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                                              "block", "set_key", F.lit(False).alias("start"))
+    pairs = blocks.unionByName(again).groupBy("hub", "part", "block", "set_key").agg(F.max("start").alias("start"))
+    more = _saved(_search(pairs, texts, size, least), f"{folder}/found-again")
+    return links.unionByName(more.where("other is not null").select("one", "other"))
 
 
 def connected(links: DataFrame, folder: str) -> DataFrame:
@@ -255,10 +276,10 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, least: float = 0.8, do
                          F.coalesce(_text_key(F.col(text)), F.lit(0)).alias("text_key"))
     rows = _saved(_signatures(source, size), f"{folder}/signatures")
     sets = _saved(rows.where("n_shingles > 0").groupBy("set_key").agg(
-        F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"),
+        F.max("weight").alias("weight"), F.first("bands").alias("bands"),
         F.min(F.struct("doc_id", "text_key")).alias("sample")), f"{folder}/sets")
     roots = connected(_find_links(sets, source, size, least, folder), folder)
-    grouped = rows.drop("bands").join(roots, F.col("set_key") == F.col("node"), "left") \
+    grouped = rows.drop("bands", "weight").join(roots, F.col("set_key") == F.col("node"), "left") \
         .withColumn("group_key", F.coalesce("root", "set_key")).drop("node", "root")
     smallest = grouped.where("n_shingles > 0").groupBy("group_key").agg(F.min("doc_id").alias("_smallest"))
     joined = grouped.join(smallest, "group_key", "left")

@@ -30,3 +30,18 @@ def pairs(n):
 
 def test_near_copies_unlike_the_hub_are_linked(spark):
     assert groups_in_one_bucket(spark, pairs(6)) == [[2 * k, 2 * k + 1] for k in range(6)]
+
+
+def test_blocks_stay_small_when_most_texts_are_unlike_the_hub(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 1000)
+    search, largest = near_duplicates._search, []
+
+    def watched(near, *rest):
+        groups = near.groupBy([c for c in ("hub", "part", "block") if c in near.columns]).count()
+        largest.append(groups.agg(F.max("count")).first()[0])
+        return search(near, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_search", watched)
+    # 200 texts of 47 shingles: about 21 in a block, 42 in two.
+    assert groups_in_one_bucket(spark, pairs(100)) == [[2 * k, 2 * k + 1] for k in range(100)]
+    assert len(largest) == 2 and max(largest) < 80
