@@ -1,11 +1,11 @@
-"""Find licence notices in any line of a text by an exact set-similarity join.
-
-A line holds a notice when it has a given share of the notice's distinct
-words (containment). Words are ordered by how often they occur in all texts,
-rarest first. If a line is to have ``need`` words of a notice, one of them is
-among the notice's rarest ``size - need + 1`` (its prefix), so only lines with
-such a word are looked at; too short lines and late first matches are passed
-over. What remains is compared in full, so no line is missed.
+"""Find licence notices in texts by an exact set-similarity join.
+
+A block of words, line ends or not, holds a notice when it has a given share
+of the notice's distinct words (containment). Blocks overlap: one starts at each word of the notice, and it is
+little longer than the notice. Words are ordered by how often they occur in
+all texts, rarest first. If a block is to have ``need`` words of a notice, one
+of them is among the notice's rarest ``size - need + 1`` (its prefix), so only
+blocks with such a word and enough others are compared in full.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.words import TERMS, Words, slices, split_words, with_text_columns
 
-#: Share of a notice's distinct words that a line must have.
+#: Share of a notice's distinct words that a block must have; as large a share of the longest block is the notice's length.
 CONTAINMENT = 0.8
 #: Labels and the notices that show them.
 NOTICES = [
@@ -45,6 +45,7 @@ class Notice(NamedTuple):
     label: str
     words: list[str]  # distinct, rarest first
     need: int
+    longest: int  # words in a block
 
 
 def _spelled(words: Words) -> list[list[str]]:
@@ -71,34 +72,34 @@ def _word_counts(docs: DataFrame, wanted: list[str], text: str) -> dict[str, int
 def order_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT,
                   text: str = "text") -> list[Notice]:
     """The notices with their words in global order, rarest first."""
-    sets = [set(w) for w in _spelled(split_words(pa.array([t for _, t in notices]), TERMS))]
-    counts = _word_counts(docs, sorted(set().union(*sets)), text)
-    return [Notice(label, sorted(words, key=lambda w: (counts.get(w, 0), w)), ceil(containment * len(words) - 1e-9))
-            for (label, _), words in zip(notices, sets) if words]
-
-
-class NoticeIndex:
-    """Prefix words of the notices, and the join of lines with them."""
-
-    def __init__(self, notices: list[Notice]):
-        self.notices = notices
-        self.prefix: dict[str, list[tuple[int, int]]] = {}
-        for number, notice in enumerate(notices):
-            for place, word in enumerate(notice.words[:len(notice.words) - notice.need + 1]):
-                self.prefix.setdefault(word, []).append((number, place))
-
-    def join(self, line: set[str]) -> Iterator[tuple[str, float]]:
-        """(label, containment) of each notice that the line's words hold."""
-        first: dict[int, int] = {}
-        for word in line & self.prefix.keys():
-            for number, place in self.prefix[word]:
-                first[number] = min(place, first.get(number, place))
-        for number, place in first.items():
-            label, words, need = self.notices[number]
-            if len(line) >= need and len(words) - place >= need:
-                shared = sum(w in line for w in words)
-                if shared >= need:
-                    yield label, shared / len(words)
+    spelled = _spelled(split_words(pa.array([t for _, t in notices]), TERMS))
+    counts = _word_counts(docs, sorted(set().union(*spelled)), text)
+    return [Notice(label, sorted(set(words), key=lambda w: (counts.get(w, 0), w)),
+                   ceil(containment * len(set(words)) - 1e-9), ceil(len(words) / containment - 1e-9))
+            for (label, _), words in zip(notices, spelled) if words]
+
+
+def _held_before(words: Words, wanted: list[str]) -> np.ndarray:
+    """How many of the words before each place are wanted ones."""
+    is_wanted = pc.is_in(words.vocabulary, pa.array(wanted, words.vocabulary.type)).to_numpy(zero_copy_only=False)
+    return np.concatenate(([0], np.cumsum(is_wanted[words.ids]))) if len(words.ids) else np.zeros(1, np.int64)
+
+
+def _join(words: Words, notice: Notice) -> Iterator[tuple[int, float]]:
+    """(text, containment) of each block of words that holds the notice."""
+    rare = _held_before(words, notice.words[:len(notice.words) - notice.need + 1])
+    if not rare[-1]:
+        return
+    held = _held_before(words, notice.words)
+    begins = np.flatnonzero(np.diff(held))
+    rows = np.searchsorted(words.starts, begins, "right") - 1
+    ends = np.minimum(begins + notice.longest, words.starts[rows + 1])
+    near = (held[ends] - held[begins] >= notice.need) & (rare[ends] > rare[begins])
+    for row, begin, end in zip(rows[near].tolist(), begins[near].tolist(), ends[near].tolist()):
+        block = words.vocabulary.take(pa.array(words.ids[begin:end])).to_pylist()
+        shared = len(set(block).intersection(notice.words))
+        if shared >= notice.need:
+            yield row, shared / len(notice.words)
 
 
 def _phrase_places(words: Words, text_starts: np.ndarray, phrase: list[str]) -> np.ndarray:
@@ -125,15 +126,12 @@ def find_licenses(docs: DataFrame, notices: list[Notice], phrases: Sequence[tupl
     containment of a notice found, else 0. A null text is an empty one. Columns
     of ``docs`` with the new names are replaced.
     """
-    index = NoticeIndex(notices)
     spelled = [(p.split(), label) for p, label in phrases]
 
     def compute(batch: pa.RecordBatch) -> list:
         texts = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
-        lines = pc.split_pattern(texts, "\n")
-        words = split_words(lines.flatten(), TERMS)
-        line_starts = np.asarray(lines.offsets) - lines.offsets[0].as_py()
-        starts = words.starts[line_starts]
+        words = split_words(texts, TERMS)
+        starts = words.starts
         rows = batch.num_rows
         count = np.zeros(rows, np.int64)
         first, last = np.full(rows, np.iinfo(np.int64).max), np.full(rows, -1)
@@ -148,13 +146,9 @@ def find_licenses(docs: DataFrame, notices: list[Notice], phrases: Sequence[tupl
                 phrase_labels[r].add(label)
         labels = [set(s) for s in phrase_labels]
         scores = np.zeros(rows)
-        rare = pc.is_in(words.vocabulary, pa.array(list(index.prefix), words.vocabulary.type)).to_numpy(zero_copy_only=False)
-        hits = np.flatnonzero(rare[words.ids]) if len(rare) else np.empty(0, np.int64)
-        for line in np.unique(np.searchsorted(words.starts, hits, "right") - 1).tolist():
-            own = words.vocabulary.take(pa.array(words.ids[words.starts[line]:words.starts[line + 1]]))
-            row = int(np.searchsorted(line_starts, line, "right")) - 1
-            for label, share in index.join(set(own.to_pylist())):
-                labels[row].add(label)
+        for notice in notices:
+            for row, share in _join(words, notice):
+                labels[row].add(notice.label)
                 scores[row] = max(scores[row], share)
         none = count == 0
         return [np.diff(starts), count, pa.array(first, mask=none), pa.array(last, mask=none),
