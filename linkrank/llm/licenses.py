@@ -1,7 +1,8 @@
 """Find licence notices in texts by an exact set-similarity join.
 
 A block of words, line ends or not, holds a notice when it has a given share
-of the notice's distinct words (containment). Blocks overlap: one starts at each word of the notice, and it is
+of the notice's distinct words (containment) and those that tell the notice
+from others. Blocks overlap: one starts at each word of the notice, and it is
 little longer than the notice. Words are ordered by how often they occur in
 all texts, rarest first. If a block is to have ``need`` words of a notice, one
 of them is among the notice's rarest ``size - need + 1`` (its prefix), so only
@@ -10,6 +11,7 @@ blocks with such a word and enough others are compared in full.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from math import ceil
 from typing import NamedTuple
@@ -24,16 +26,20 @@ from linkrank.llm.words import TERMS, Words, slices, split_words, with_text_colu
 
 #: Share of a notice's distinct words that a block must have; as large a share of the longest block is the notice's length.
 CONTAINMENT = 0.8
-#: Labels and the notices that show them.
+#: Labels, the notices that show them, and what must stand in a block's words to tell it from other notices.
 NOTICES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("gpl", "This work is licensed under the GNU General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", r"\bapache\b.*\bv?2\b"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted",
+     r"\bredistribution\b.*\bbinary\b"),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+     r"\bcommons attribution (?!non|no|share)"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", r"\bcc by nc (?!sa\b|nd\b)"),
+    ("gpl", "This work is licensed under the GNU General Public License", r"\bgnu (general )?public\b"),
+    ("mit", "Released under the MIT License", r"\bmit\b"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+     r"\bperson obtaining\b.*\bthis software\b"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+     r"\bmozilla public\b.*\bv?2\b"),
 ]
 #: Phrases that show a label wherever their words stand side by side.
 PHRASES = [("cc by", "cc-by"), ("general public license", "gpl"), ("all rights reserved", "reserved")]
@@ -46,6 +52,7 @@ class Notice(NamedTuple):
     words: list[str]  # distinct, rarest first
     need: int
     longest: int  # words in a block
+    telling: str  # pattern that a block's words must match
 
 
 def _spelled(words: Words) -> list[list[str]]:
@@ -69,14 +76,14 @@ def _word_counts(docs: DataFrame, wanted: list[str], text: str) -> dict[str, int
     return {r["word"]: r["n"] for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
 
 
-def order_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, containment: float = CONTAINMENT,
+def order_notices(docs: DataFrame, notices: Sequence[tuple[str, str, str]] = NOTICES, containment: float = CONTAINMENT,
                   text: str = "text") -> list[Notice]:
     """The notices with their words in global order, rarest first."""
-    spelled = _spelled(split_words(pa.array([t for _, t in notices]), TERMS))
+    spelled = _spelled(split_words(pa.array([t for _, t, _ in notices]), TERMS))
     counts = _word_counts(docs, sorted(set().union(*spelled)), text)
     return [Notice(label, sorted(set(words), key=lambda w: (counts.get(w, 0), w)),
-                   ceil(containment * len(set(words)) - 1e-9), ceil(len(words) / containment - 1e-9))
-            for (label, _), words in zip(notices, spelled) if words]
+                   ceil(containment * len(set(words)) - 1e-9), ceil(len(words) / containment - 1e-9), telling)
+            for (label, _, telling), words in zip(notices, spelled) if words]
 
 
 def _held_before(words: Words, wanted: list[str]) -> np.ndarray:
@@ -98,7 +105,7 @@ def _join(words: Words, notice: Notice) -> Iterator[tuple[int, float]]:
     for row, begin, end in zip(rows[near].tolist(), begins[near].tolist(), ends[near].tolist()):
         block = words.vocabulary.take(pa.array(words.ids[begin:end])).to_pylist()
         shared = len(set(block).intersection(notice.words))
-        if shared >= notice.need:
+        if shared >= notice.need and re.search(notice.telling, " ".join(block)):
             yield row, shared / len(notice.words)
 
 
