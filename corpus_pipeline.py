@@ -22,10 +22,14 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts of no language; texts without a stated language get the one found."""
+    """Drop texts without a letter; others without a stated language get the one found, if any could be learnt."""
     text_batches(spark)
-    found = language.identify_language(docs, language.learn_prototypes(docs), names=("_language", "_score"))
-    return found.where(F.col("_language") != language.UNKNOWN) \
+    # Not learnt, so that it is only found for texts without a letter.
+    prototypes = language.learn_prototypes(docs.where(F.col("lang") != language.UNKNOWN))
+    if not prototypes.languages:
+        prototypes = language.NOTHING_LEARNT
+    found = language.identify_language(docs, prototypes, names=("_language", "_score"))
+    return found.where(~F.col("_language").eqNullSafe(language.UNKNOWN)) \
         .withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns)
 
 

@@ -30,10 +30,14 @@ _SEED = 77
 
 
 class Prototypes(NamedTuple):
-    languages: list[str]
+    languages: list[str | None]
     directions: np.ndarray  # one unit vector for each language
 
 
+#: Finds null for each text with a letter.
+NOTHING_LEARNT = Prototypes([None], np.zeros((1, DIMENSIONS)))
+
+
 def _small_letters() -> np.ndarray:
     """For each code point, its small letter (0: no letter), made once by each worker."""
     global _SMALL
@@ -126,7 +130,7 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
     directions = prototypes.directions.astype(np.float32)
 
     def compute(batch: pa.RecordBatch) -> list:
-        found: list[str] = [UNKNOWN] * batch.num_rows
+        found: list[str | None] = [UNKNOWN] * batch.num_rows
         scores = np.zeros(batch.num_rows)
         rows, numbers, counts, vectors = _bindings(batch.column(text))
         starts = np.searchsorted(rows, np.arange(batch.num_rows + 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
 from linkrank.llm import decontaminate, language, near_duplicates, secrets
 
 SCHEMA = "doc_id long, text string, leaks string, secrets string, lang string, score string"
@@ -50,3 +51,11 @@ def test_empty_tables(spark):
     assert texts(secrets.redact_secrets(docs)) == []
     assert texts(near_duplicates.drop_near_duplicates(docs)) == []
     assert language.identify_language(docs, language.learn_prototypes(docs)).collect() == []
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_stay_when_no_language_is_known(spark, lang):
+    docs = spark.createDataFrame([(1, "some words", lang), (2, "1 + 2", lang), (3, None, lang), (4, "é", lang)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, "some words", lang), (4, "é", lang)]
