@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from linkrank.llm.words import binary_column, slices, with_text_columns
 
 DIMENSIONS = 1024
-#: A language needs this share of the labelled texts, so there are at most 1/share prototypes.
-LANGUAGE_SHARE = 0.001
+#: Languages summed up together, and sums that a task holds before it passes them on.
+LANGUAGE_BLOCK, HELD_SUMS = 32, 1024
 #: Prediction for a text without a letter.
 UNKNOWN = "und"
 _BITS = 21  # of a code point
@@ -90,32 +90,35 @@ def learn_prototypes(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     """Prototypes of the languages in ``lang`` from all its texts; null languages teach nothing."""
     source = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
+    def table(sums: dict[str, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()),
+                                           pa.array(list(sums.values()), pa.list_(pa.float64()))], names=["lang", "bundle"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        texts: dict[str, int] = {}
         for batch in batches:
             for part in slices(batch, "text"):
                 languages = part.column("lang").dictionary_encode()
                 names, owner = languages.dictionary.to_pylist(), languages.indices.to_numpy()
                 rows, numbers, counts, vectors = _bindings(part.column("text"))
-                weights = np.bincount(owner[rows] * len(vectors) + numbers, counts, len(names) * len(vectors))
-                bundles = weights.reshape(len(names), -1).astype(np.float32) @ vectors
-                for name, bundle, n in zip(names, bundles, np.bincount(owner)):
-                    sums[name] = sums.get(name, 0) + bundle.astype(float)
-                    texts[name] = texts.get(name, 0) + int(n)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.string()), pa.array(list(texts.values()), pa.int64()),
-             pa.array(list(sums.values()), pa.list_(pa.float64()))], names=["lang", "texts", "bundle"])
-
-    bundles = (source.mapInArrow(run, "lang string, texts long, bundle array<double>").groupBy("lang")
-               .agg(F.sum("texts").alias("texts"), Summarizer.sum(array_to_vector("bundle")).alias("bundle"))
-               .persist())
-    total = bundles.agg(F.sum("texts")).first()[0] or 0
-    found = (bundles.where(F.col("texts") >= LANGUAGE_SHARE * total)
-             .select("lang", vector_to_array("bundle").alias("bundle")).orderBy("lang").collect())
-    bundles.unpersist()
-    sums = np.array([r["bundle"] for r in found]).reshape(-1, DIMENSIONS)
-    return Prototypes([r["lang"] for r in found],
+                for first in range(0, len(names), LANGUAGE_BLOCK):
+                    some = names[first:first + LANGUAGE_BLOCK]
+                    mine = owner[rows] // LANGUAGE_BLOCK == first // LANGUAGE_BLOCK
+                    weights = np.bincount((owner[rows[mine]] - first) * len(vectors) + numbers[mine], counts[mine],
+                                          len(some) * len(vectors))
+                    bundles = weights.reshape(len(some), -1).astype(np.float32) @ vectors
+                    for name, bundle in zip(some, bundles):
+                        sums[name] = sums.get(name, 0) + bundle.astype(float)
+                    if len(sums) > HELD_SUMS:
+                        yield table(sums)
+                        sums = {}
+        yield table(sums)
+
+    found = (source.mapInArrow(run, "lang string, bundle array<double>").groupBy("lang")
+             .agg(Summarizer.sum(array_to_vector("bundle")).alias("bundle"))
+             .select("lang", vector_to_array("bundle").alias("bundle")).orderBy("lang").toArrow())
+    sums = found.column("bundle").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, DIMENSIONS)
+    return Prototypes(found.column("lang").to_pylist(),
                       sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12))
 
 

@@ -21,8 +21,6 @@ from linkrank.llm.words import Words, binary_column, split_words, with_text_colu
 
 #: Words with at least this share of a language's words are its common words, so at most 1/share.
 COMMON_SHARE = 0.004
-#: Languages with at least this share of all words have a reference.
-LANGUAGE_SHARE = 0.001
 #: A text of n words, these at least, may be LIMIT + CHANCE / sqrt(n) away from its language.
 LEAST_WORDS = 50
 LIMIT, CHANCE = 0.2, 1.5
@@ -85,17 +83,16 @@ def build_references(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     counts = counts.persist()
     is_class = F.startswith("word", F.lit(" "))
     totals = counts.where(~is_class).groupBy("lang").agg(F.sum("n").alias("total"))
-    every = totals.agg(F.sum("total")).first()[0] or 0
-    large = {r["lang"]: r["total"] for r in totals.where(F.col("total") >= every * LANGUAGE_SHARE).collect()}
-    found = counts.join(F.broadcast(totals.where(F.col("total") >= every * LANGUAGE_SHARE)), "lang") \
+    found = counts.join(totals, "lang") \
         .where(is_class | (F.col("n") >= F.col("total") * COMMON_SHARE)).orderBy("lang", "word").collect()
     counts.unpersist()
-    names = sorted(large)
+    names = sorted({r["lang"] for r in found})
+    place = {name: at for at, name in enumerate(names)}
     characters = np.zeros((len(names), CLASSES))
     words: list[list[str]] = [[] for _ in names]
     shares: list[list[float]] = [[] for _ in names]
     for r in found:
-        at = names.index(r["lang"])
+        at = place[r["lang"]]
         if r["word"][0] == " ":
             characters[at, int(r["word"])] = r["n"]
         else:

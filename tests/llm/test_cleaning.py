@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from linkrank.llm import decontaminate, language, near_duplicates, secrets
+from linkrank.llm import decontaminate, language, near_duplicates, quality, secrets
 
 SCHEMA = "doc_id long, text string, leaks string, secrets string, lang string, score string"
 ITEM = "which of these seven small birds sings the longest song before dawn"
@@ -59,3 +59,13 @@ def test_texts_stay_when_no_language_is_known(spark, lang):
                                  "doc_id long, text string, lang string")
     kept = corpus_pipeline.known_language(spark, docs, "").collect()
     assert sorted(map(tuple, kept)) == [(1, "some words", lang), (4, "é", lang)]
+
+
+def test_rare_languages_are_learnt(spark):
+    rows = [("the cat sat on the mat", "en")] * 1500 + [("кошка сидит на ковре", "ru")] \
+        + [(f"q{chr(97 + i % 26)}z", f"x{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    prototypes = language.learn_prototypes(docs)
+    assert prototypes.languages == quality.build_references(docs).languages == sorted({lang for _, lang in rows})
+    found = language.identify_language(docs.where("lang in ('en', 'ru')").distinct(), prototypes).collect()
+    assert sorted((r.lang, r.lang_pred) for r in found) == [("en", "en"), ("ru", "ru")]
