@@ -8,13 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import (decontaminate, language, language_model, licenses, near_duplicates, packing, quality, secrets,
-                          sharding, token_counts)
+from linkrank.llm import (byte_pairs, decontaminate, fill_in_middle, language, language_model, licenses, near_duplicates,
+                          packing, periodic_runs, quality, secrets, sharding, token_counts)
 from linkrank.llm.tokenizers import tokenizer_path
 from linkrank.session import ensure_checkpoint_dir, read_table
 
 PACKING_TOKENIZER, END_ID = "word_bpe_49k.json", 1
 COUNTING_TOKENIZER, TOKEN_LIMIT = "byte_bpe_50k.json", 512
+RANKS = "byte_bpe_multi_50k.tiktoken"
 SHARDS = 16
 
 
@@ -23,6 +24,10 @@ def _documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame
     return read_table(spark, tables_dir, "documents").select(*columns)
 
 
+def _sha256(value: Column) -> Column:
+    return F.sha2(value.cast("binary"), 256)
+
+
 def held_out(folds: int) -> Column:
     """Whether a document is kept from training: fold 2 of its id's checksum. Null ids are as empty ones."""
     return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(folds)) == 2
@@ -114,3 +119,39 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tokens has each document, and is that over 512?"""
     return token_counts.count_tokens(_documents(spark, tables_dir, "doc_id", "text"), tokenizer_path(COUNTING_TOKENIZER),
                                      keep_text=False).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Which runs of repeated words has each document, which repeats most often, and what is left without repeats?
+
+    Digests stand for the list of runs and for the text that is left.
+    """
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"), keep_text=False)
+
+    def more(best: Column, run: Column) -> Column:  # of equal ones the first stays
+        return F.when(best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run).otherwise(best)
+
+    nothing = F.lit(None).cast("struct<start: long, length: long, period: long>")
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return (found.withColumn("best", F.aggregate("runs", nothing, more))
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+                    F.floor(1000 * F.col("best.length") / F.col("best.period")).cast("long").alias("exponent_milli"),
+                    _sha256(F.array_join(listed, "")).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256")))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How is each document rearranged for filling in its middle, and does that give the text back?"""
+    found = fill_in_middle.fill_in_middle(_documents(spark, tables_dir, "doc_id", "text"), keep_text=False)
+    form, text = F.col("form"), F.col("rearranged")
+    return found.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                        _sha256(text).alias("output_sha256"),
+                        _sha256(fill_in_middle.restored(form, text)).alias("restored_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tokens has each document by merge ranks, and do they give the text back?"""
+    ranks = tokenizer_path(RANKS)
+    encoded = byte_pairs.encode_texts(_documents(spark, tables_dir, "doc_id", "text"), ranks, keep_text=False)
+    return byte_pairs.decode_texts(encoded, ranks).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), _sha256(F.col("ids")).alias("ids_sha256"),
+        _sha256(F.col("decoded")).alias("decoded_sha256"))

@@ -11,9 +11,10 @@ from collections import Counter, defaultdict
 from math import isclose, log10
 
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
-from linkrank.llm import queries
+from linkrank.llm import byte_pairs, queries
 from linkrank.llm.tokenizers import tokenizer_path
 
 TERM, WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), re.compile(r"[^\x20\x09-\x0D]+")
@@ -200,3 +201,24 @@ def test_token_lengths(spark, tables, docs):
         text = docs[r.doc_id].text or ""
         n = len(tokenizer.encode(text, add_special_tokens=False).ids)
         assert tuple(r) == (r.doc_id, len(text.encode()), n, n > 512)
+
+
+def sha256(data):
+    return hashlib.sha256(data).hexdigest()
+
+
+def test_rearranged_documents(spark, tables, docs):
+    for r in result(spark, tables, docs, queries.rearranged_documents):
+        text = docs[r.doc_id].text or ""
+        assert r.n == len(re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+", text))
+        assert r.restored_sha256 == sha256(text.encode())
+        assert (r.output_sha256 == r.restored_sha256) == (r.form == "plain")
+
+
+def test_encoded_documents(spark, tables, docs):
+    ranks = byte_pairs.Vocabulary(tokenizer_path(queries.RANKS)).ranks
+    library = tiktoken.Encoding("same", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    for r in result(spark, tables, docs, queries.encoded_documents):
+        text = docs[r.doc_id].text or ""
+        ids = library.encode_ordinary(text)
+        assert tuple(r) == (r.doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode()))
