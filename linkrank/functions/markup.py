@@ -105,3 +105,15 @@ def body_targets(body: Column | str) -> Column:
 def distinct_body_targets(body: Column | str) -> Column:
     """Distinct targets of a wiki body, first occurrence order."""
     return F.array_distinct(body_targets(body))
+
+
+def loose_spelling(title: Column | str) -> Column:
+    """What titles that only differ in spelling have in common (may be the empty string).
+
+    The text from the first ``|`` on and commas go; no-break spaces count as
+    ``_``, of which one is left in a row and none at the ends; the first
+    letter is small. All else stays as it is.
+    """
+    name = F.replace(F.translate(F.substring_index(_col(title), "|", 1), "\u00a0", "_"), F.lit(","), F.lit(""))
+    name = F.regexp_replace(F.regexp_replace(name, "_+", "_"), "^_|_$", "")
+    return F.concat(F.lower(F.substring(name, 1, 1)), F.substring(name, F.lit(2), F.length(name)))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
+from linkrank.operators import refresh
 from linkrank.operators import revisions as rev
 from linkrank.operators import skew
-from linkrank.plans.ranking import final_report
+from linkrank.plans.ranking import final_ranks, final_report
 from linkrank.session import read_table, work_dir
 from linkrank.sources.folders import VersionedTable
 
@@ -54,6 +55,22 @@ def rank_current_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final_report(titles, edges, n=n)
 
 
+def incremental_rank_refresh(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Every page's rank after the revisions that arrived last, of which only pages they can affect are ranked again.
+
+    The batch is what arrived less than ``days`` days before the latest
+    arrival. Fails if a full ranking of the new wiki gives other ranks.
+    """
+    edits = _edits(spark, tables_dir)
+    last = edits.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
+    earlier = edits.where(F.col("arrived_at") <= F.timestamp_micros(F.lit(last - days * 86_400_000_000)))
+    old = refresh.rank_every_update(*current_graph(rev.current_pages(earlier)))
+    graph = current_graph(rev.current_pages(edits))
+    found = refresh.refresh_ranks(old, *graph).persist(StorageLevel.MEMORY_AND_DISK)
+    refresh.check_ranks(found, final_ranks(*graph))
+    return found
+
+
 def revision_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Targets every revision added and removed against the previous one."""
     return rev.link_changes(_edits(spark, tables_dir))

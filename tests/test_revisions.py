@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import os
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from linkrank.jobs import revisions as jobs
+from linkrank.operators import refresh
 from linkrank.operators import revisions as rev
 from linkrank.operators.sequence import with_previous
+from linkrank.plans.ranking import final_ranks
 
 SCHEMA = "edit_id bigint, title string, rev_time timestamp, arrived_at timestamp, wikitext string"
 
@@ -67,3 +75,34 @@ def test_link_changes(spark):
            for x in rev.link_changes(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {1: (["A", "B"], []), 2: (["C"], ["A"]), 3: ([], ["B", "C"]),
                    4: (["A"], []), 5: (["P"], [])}
+
+
+def test_refreshed_ranks(spark, data_root):
+    """Only pages that a change can reach are ranked again, and the others keep their share."""
+    tables = os.path.join(data_root, "odd")
+    rows = jobs.incremental_rank_refresh(spark, tables, days=3).collect()
+    edits = spark.read.parquet(os.path.join(tables, "page_edits.parquet"))
+    last = edits.agg(F.max("arrived_at")).first()[0]
+    wikis = []
+    for part in (edits.where(F.col("arrived_at") <= last - dt.timedelta(days=3)), edits):
+        pages, edges, n = jobs.current_graph(rev.current_pages(part))
+        ranks = {r.title: r["rank"] for r in final_ranks(pages, edges, n).collect()}
+        wikis.append((ranks, {(e.src, e.dst) for e in edges.collect()}))
+    (old, old_links), (new, new_links) = wikis
+    reached = (old.keys() ^ new.keys()) | {a for a, _ in old_links ^ new_links}
+    while more := {b for a, b in old_links | new_links if a in reached} - reached:
+        reached |= more
+    assert {r.title: r.refreshed for r in rows} == {t: t in reached for t in new}
+    assert 0 < sum(r.refreshed for r in rows) < len(rows)
+    for r in rows:
+        assert math.isclose(r["rank"], new[r.title], rel_tol=1e-9)
+        assert r.previous_rank == old.get(r.title) or math.isclose(r.previous_rank, old[r.title], rel_tol=1e-9)
+        assert r.refreshed or math.isclose(len(new) * r["rank"], len(old) * r.previous_rank, rel_tol=1e-9)
+
+
+def test_wrong_ranks_are_noticed(spark):
+    right = spark.createDataFrame([("a", 0.5), ("b", 0.25)], "title string, rank double")
+    refresh.check_ranks(right, right)
+    for wrong in ([("a", 0.5)], [("a", 0.5), ("b", 0.2500001)], [("a", 0.5), ("b", 0.25), ("c", 0.1)], [("a", 0.5), ("b", None)]):
+        with pytest.raises(ValueError, match="full ranking"):
+            refresh.check_ranks(spark.createDataFrame(wrong, "title string, rank double"), right)
