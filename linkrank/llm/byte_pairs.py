@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from linkrank.llm.tokenizers import PieceEncoder
+from linkrank.llm.tokenizers import PieceEncoder, joined
 from linkrank.llm.words import with_text_columns
 
 #: Pieces of English-like text that are encoded on their own: word endings after an apostrophe, and runs of letters,
@@ -168,7 +168,7 @@ class RankEncoder(PieceEncoder):
 
     def __init__(self, path: str, split: str = SPLIT):
         self.vocabulary = Vocabulary(path)
-        self.split = regex.compile(split)
+        self.split, self.combine = regex.compile(split), joined
         self.known: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -221,7 +221,7 @@ def encode_texts(docs: DataFrame, ranks: str, split: str = SPLIT, text: str = "t
     case, is replaced.
     """
     def compute(batch: pa.RecordBatch) -> list:
-        return [_encoder(ranks, split).encode(batch.column(text), b"".join)]
+        return [_encoder(ranks, split).encode(batch.column(text))]
 
     return with_text_columns(docs, text, f"`{name}` binary", compute, keep_text)
 

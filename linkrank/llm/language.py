@@ -9,6 +9,7 @@ to the prototype with the nearest direction (cosine).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from linkrank.llm.words import binary_column, slices, with_text_columns
 DIMENSIONS = 1024
 #: Languages summed up together, and sums that a task holds before it passes them on.
 LANGUAGE_BLOCK, HELD_SUMS = 32, 1024
+#: Different letter triples whose vectors are held at once, and texts whose sums are.
+TRIPLE_BLOCK, ROW_BLOCK = 4096, 4096
 #: Prediction for a text without a letter.
 UNKNOWN = "und"
 _BITS = 21  # of a code point
@@ -42,8 +45,7 @@ def _small_letters() -> np.ndarray:
     """For each code point, its small letter (0: no letter), made once by each worker."""
     global _SMALL
     if _SMALL is None:
-        points = [chr(i) for i in range(0x110000)]
-        _SMALL = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in points), np.uint32, len(points))
+        _SMALL = np.fromiter((ord(c.lower()[0]) if c.isalpha() else 0 for c in map(chr, range(0x110000))), np.uint32, 0x110000)
     return _SMALL
 
 
@@ -59,8 +61,12 @@ def _letter_vector(point: int) -> np.ndarray:
     return _LETTERS[point]
 
 
-def _bindings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(rows, numbers, counts) of the letter triples of each text, and the triples' vectors."""
+def _bindings(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, numbers, counts) of the letter triples of each text, and the triples' vectors, block by block.
+
+    A block has at most ``TRIPLE_BLOCK`` different triples, since their
+    vectors take a thousand times the space of the letters.
+    """
     small = _small_letters()
     found = []
     for row, text in enumerate(binary_column(texts).to_pylist()):
@@ -75,15 +81,19 @@ def _bindings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
                                     return_counts=True)
         found.append((np.full(len(triples), row), triples, counts))
     if not found:
-        none = np.empty(0, np.int64)
-        return none, none, none, np.empty((0, DIMENSIONS), np.float32)
+        return
     rows, triples, counts = map(np.concatenate, zip(*found))
+    found.clear()
     distinct, numbers = np.unique(triples, return_inverse=True)
-    vectors = np.ones((len(distinct), DIMENSIONS), np.int8)
-    for place in range(3):
-        points, at = np.unique((distinct >> place * _BITS) & ((1 << _BITS) - 1), return_inverse=True)
-        vectors *= np.stack([np.roll(_letter_vector(int(p)), place) for p in points])[at]
-    return rows, numbers, counts, vectors.astype(np.float32)
+    del triples
+    for first in range(0, len(distinct), TRIPLE_BLOCK):
+        block = distinct[first:first + TRIPLE_BLOCK]
+        vectors = np.ones((len(block), DIMENSIONS), np.int8)
+        for place in range(3):
+            points, at = np.unique((block >> place * _BITS) & ((1 << _BITS) - 1), return_inverse=True)
+            vectors *= np.stack([np.roll(_letter_vector(int(p)), place) for p in points])[at]
+        here = slice(None) if len(block) == len(distinct) else np.flatnonzero(numbers // TRIPLE_BLOCK == first // TRIPLE_BLOCK)
+        yield rows[here], numbers[here] - first, counts[here], vectors.astype(np.float32)
 
 
 def learn_prototypes(docs: DataFrame, lang: str = "lang", text: str = "text") -> Prototypes:
@@ -100,8 +110,8 @@ def learn_prototypes(docs: DataFrame, lang: str = "lang", text: str = "text") ->
             for part in slices(batch, "text"):
                 languages = part.column("lang").dictionary_encode()
                 names, owner = languages.dictionary.to_pylist(), languages.indices.to_numpy()
-                rows, numbers, counts, vectors = _bindings(part.column("text"))
-                for first in range(0, len(names), LANGUAGE_BLOCK):
+                for (rows, numbers, counts, vectors), first in product(_bindings(part.column("text")),
+                                                                       range(0, len(names), LANGUAGE_BLOCK)):
                     some = names[first:first + LANGUAGE_BLOCK]
                     mine = owner[rows] // LANGUAGE_BLOCK == first // LANGUAGE_BLOCK
                     weights = np.bincount((owner[rows[mine]] - first) * len(vectors) + numbers[mine], counts[mine],
@@ -135,15 +145,22 @@ def identify_language(docs: DataFrame, prototypes: Prototypes, text: str = "text
     def compute(batch: pa.RecordBatch) -> list:
         found: list[str | None] = [UNKNOWN] * batch.num_rows
         scores = np.zeros(batch.num_rows)
-        rows, numbers, counts, vectors = _bindings(batch.column(text))
-        starts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-        for row, (a, b) in enumerate(zip(starts.tolist(), starts[1:].tolist())):
-            if a < b and len(directions):
-                bundle = counts[a:b].astype(np.float32) @ vectors[numbers[a:b]]
-                near = directions @ bundle
-                best = int(near.argmax())
-                found[row] = prototypes.languages[best]
-                scores[row] = min(1.0, max(0.0, float(near[best]) / max(float(np.linalg.norm(bundle)), 1e-12)))
+        for top in range(0, batch.num_rows if len(directions) else 0, ROW_BLOCK):
+            texts = batch.column(text).slice(top, ROW_BLOCK)
+            bundles = np.zeros((len(texts), DIMENSIONS), np.float32)
+            lettered = np.zeros(len(texts), bool)
+            for rows, numbers, counts, vectors in _bindings(texts):
+                starts = np.searchsorted(rows, np.arange(len(texts) + 1))
+                for row in np.flatnonzero(np.diff(starts)).tolist():
+                    own = slice(starts[row], starts[row + 1])
+                    bundles[row] += counts[own].astype(np.float32) @ vectors[numbers[own]]
+                    lettered[row] = True
+            near = bundles @ directions.T
+            best = near.argmax(1)
+            lengths = np.maximum(np.linalg.norm(bundles, axis=1), 1e-12)
+            scores[top:top + len(texts)] = np.clip(near[np.arange(len(texts)), best] / lengths, 0, 1)
+            for row in np.flatnonzero(lettered).tolist():
+                found[top + row] = prototypes.languages[best[row]]
         return [found, scores]
 
     return with_text_columns(docs, text, f"`{names[0]}` string, `{names[1]}` double", compute, keep_text)

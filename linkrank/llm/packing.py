@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from linkrank.llm.tokenizers import forget_pieces, id_bytes
+from linkrank.llm.tokenizers import id_bytes
 from linkrank.llm.words import slices
 from linkrank.session import work_dir
 
@@ -90,7 +90,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQU
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 12 << 20):
-                documents = id_bytes(tokenizer).encode(part.column("text"), b"".join)
+                documents = id_bytes(tokenizer).encode(part.column("text"))
                 owner, pieces = [], []
                 for row, ids in enumerate(documents):
                     ids += end
@@ -103,7 +103,6 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQU
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(owner, pa.int64())),
                      *(pa.array(c, t) for c, t in zip(columns, types))], names=schema.names)
-        forget_pieces()  # this worker may do other work next, or wait
 
     return source.mapInArrow(run, schema)
 

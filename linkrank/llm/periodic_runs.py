@@ -18,11 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from linkrank.llm.words import split_words, with_text_columns
+from linkrank.llm.words import AS_WRITTEN, split_words, with_text_columns
 
 #: A run has at least so many words, and so many periods.
 LEAST_WORDS, LEAST_PERIODS = 6, 4
-_AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 
 class Suffixes(NamedTuple):
@@ -174,7 +173,7 @@ def collapse_runs(docs: DataFrame, text: str = "text", least_words: int = LEAST_
     any case, are replaced.
     """
     def compute(batch: pa.RecordBatch) -> list:
-        words = split_words(batch.column(text), _AS_WRITTEN)
+        words = split_words(batch.column(text), AS_WRITTEN)
         start, stop, period = find_runs(words.ids, words.starts, least_words, least_periods)
         owner = np.searchsorted(words.starts, start, "right") - 1
         runs = pa.StructArray.from_arrays([pa.array(values, pa.int64()) for values in (

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.words import Words, binary_column, split_words, with_text_columns
+from linkrank.llm.words import AS_WRITTEN, Words, binary_column, slices, split_words, with_text_columns
 
 #: Words with at least this share of a language's words are its common words, so at most 1/share.
 COMMON_SHARE = 0.004
@@ -31,6 +31,7 @@ CLASSES = 7
 _CLASS = np.full(256, 5, np.uint8)
 _CLASS[97:123], _CLASS[65:91], _CLASS[48:58], _CLASS[[9, 10, 11, 12, 13, 32]] = 0, 1, 2, 3
 _CLASS[list(b".,;:!?'\"()-")] = 4
+_IS_SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
 _CLASS[128:192], _CLASS[192:] = CLASSES, 6  # bytes that continue a character count nothing
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -46,16 +47,18 @@ class References(NamedTuple):
     word_shares: list[np.ndarray]
 
 
-def _row_of_byte(data: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _character_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Characters of each class in each text, and symbols in each, with one byte of memory for a byte of text."""
+    data = binary_column(texts)
     offsets = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
     raw = np.frombuffer(data.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    return raw, np.repeat(np.arange(len(data)), np.diff(offsets))
-
-
-def _character_counts(raw: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
-    width = CLASSES + 1
-    counts = np.bincount(row * width + _CLASS[raw], minlength=rows * width)
-    return counts.reshape(rows, width)[:, :CLASSES]
+    counts, filled = np.zeros((CLASSES + 1, len(data)), np.int64), np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        starts, classes = offsets[filled] - offsets[0], _CLASS[raw]
+        for c in range(CLASSES):
+            counts[c, filled] = np.add.reduceat(classes == c, starts, dtype=np.int64)
+        counts[CLASSES, filled] = np.add.reduceat(_IS_SYMBOL[raw], starts, dtype=np.int64)
+    return counts[:CLASSES].T, counts[CLASSES]
 
 
 def build_references(docs: DataFrame, lang: str = "lang", text: str = "text") -> References:
@@ -63,13 +66,13 @@ def build_references(docs: DataFrame, lang: str = "lang", text: str = "text") ->
     source = docs.where(F.col(lang).isNotNull()).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            languages = batch.column("lang").dictionary_encode()
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            languages = part.column("lang").dictionary_encode()
             number = languages.indices.to_numpy()
-            words = split_words(batch.column("text"))
+            words = split_words(part.column("text"))
             counted = _pair_counts(np.repeat(number, np.diff(words.starts)), words.ids)
-            raw, row = _row_of_byte(binary_column(batch.column("text")))
-            characters = _character_counts(raw, number[row], len(languages.dictionary))
+            characters = np.zeros((len(languages.dictionary), CLASSES), np.int64)
+            np.add.at(characters, number, _character_counts(part.column("text"))[0])
             for owner, word, count in (
                     (counted[0], words.vocabulary.take(pa.array(counted[1])).cast(pa.string()), counted[2]),
                     # No word has a space, so these names are free for the character classes.
@@ -125,7 +128,7 @@ def _distances(words: Words, characters: np.ndarray, languages: list, refs: Refe
     """Distances from the row's own language, or the nearest one if it has none (NaN: no reference)."""
     rows = len(characters)
     near = np.full((2, rows), np.nan)
-    spelled = words.vocabulary.to_pylist()
+    spelled = pc.ascii_lower(words.vocabulary).to_pylist()
     row = np.repeat(np.arange(rows), np.diff(words.starts))
     for at, name in enumerate(refs.languages):
         mine = np.array([lang is None or lang == name for lang in languages], bool)
@@ -172,17 +175,17 @@ def measure_quality(docs: DataFrame, references: References, lang: str = "lang",
                     keep_text: bool = True) -> DataFrame:
     """``docs`` with text measures, both distances and ``typical``, the verdict on them.
 
-    A text is typical unless one of the distances is over the limit for its length. A language without a reference gives null distances and
-    no verdict against its texts. A null text is an empty one. Columns of
+    A text is typical unless one of the distances is over the limit for its
+    length. A language without a reference gives null distances and no verdict
+    against its texts. Common words are found in any case; repeated ones count
+    only as written. A null text is an empty one. Columns of
     ``docs`` with the new names are replaced.
     """
     def compute(batch: pa.RecordBatch) -> list:
         texts = batch.column(text)
-        words = split_words(texts)
+        words = split_words(texts, AS_WRITTEN)
         n_words = np.diff(words.starts)
-        raw, row = _row_of_byte(binary_column(texts))
-        characters = _character_counts(raw, row, len(texts))
-        symbols = np.bincount(row[np.isin(raw, np.frombuffer(SYMBOLS, np.uint8))], minlength=len(texts))
+        characters, symbols = _character_counts(texts)
         by_character, by_word = _distances(words, characters, batch.column(lang).to_pylist(), references)
         limit = LIMIT + CHANCE / np.sqrt(np.maximum(n_words, 1))
         typical = (n_words < LEAST_WORDS) | ~((by_character > limit) | (by_word > limit))

@@ -22,6 +22,6 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text", keep_text:
     def compute(batch: pa.RecordBatch) -> list:
         texts = batch.column(text)
         return [pc.binary_length(binary_column(texts)).cast(pa.int64()),
-                lengths(tokenizer).encode(texts, sum)]
+                lengths(tokenizer).encode(texts)]
 
     return with_text_columns(docs, text, "n_bytes long, n_tokens long", compute, keep_text)

@@ -40,16 +40,29 @@ def pieces(text: str) -> list[str]:
     return found
 
 
+def joined(values: list[bytes], numbers: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """For each stretch of ``numbers`` from one start to the next, the values with these numbers side by side."""
+    flat = pa.array(values, pa.large_binary()).take(pa.array(numbers))
+    ends = np.frombuffer(flat.buffers()[1], np.int64)[starts].tolist()
+    raw = memoryview(flat.buffers()[2] or b"")
+    return [bytes(raw[a:b]) for a, b in zip(ends, ends[1:])]
+
+
+def summed(values: list[int], numbers: np.ndarray, starts: np.ndarray) -> list[int]:
+    """For each stretch of ``numbers`` from one start to the next, the sum of the values with these numbers."""
+    return np.diff(np.concatenate(([0], np.cumsum(np.array(values, np.int64)[numbers])))[starts]).tolist()
+
+
 class PieceEncoder:
-    """What ``keep`` makes of the token ids of each piece."""
+    """What ``keep`` makes of the token ids of each piece, put together by ``combine`` (see :func:`joined`)."""
 
-    def __init__(self, path: str, keep: Callable[[object], object]):
+    def __init__(self, path: str, keep: Callable[[object], object], combine: Callable[[list, np.ndarray, np.ndarray], list]):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.keep = keep
+        self.keep, self.combine = keep, combine
         self.known: dict[str, object] = {}
 
     def _encode(self, batch: list[str]) -> None:
@@ -70,9 +83,8 @@ class PieceEncoder:
         if batch:
             self._encode(batch)
 
-
-    def encode(self, texts: pa.Array, combine: Callable[[list], object]) -> list:
-        """``combine`` of the kept values of each text's pieces, in order (null: an empty text)."""
+    def encode(self, texts: pa.Array) -> list:
+        """The kept values of each text's pieces put together in order (null: an empty text)."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         lists = pc.split_pattern(texts, " ")
         coded = lists.flatten().dictionary_encode()
@@ -89,26 +101,22 @@ class PieceEncoder:
         spaced = pc.binary_join_element_wise(*(pa.scalar(x, words.type) if isinstance(x, str) else x for x in ("", words, " "))).to_pylist()
         firsts = words.take(pa.array(numbers[starts[:-1]])).to_pylist()
         self.learn(chain(spaced, firsts, *cut.values()))
-        known = self.known
-        values = list(map(known.__getitem__, spaced))
-        return [combine([known[p] for p in cut[row]] if row in cut else
-                        [known[firsts[row]], *map(values.__getitem__, numbers[a + 1:b].tolist())])
-                for row, (a, b) in enumerate(zip(starts.tolist(), starts[1:].tolist()))]
+        numbers = numbers.astype(np.int64)
+        numbers[starts[:-1]] = np.arange(len(spaced), len(spaced) + len(firsts))
+        found = self.combine([self.known[p] for p in chain(spaced, firsts)], numbers, starts)
+        for row, parts in cut.items():
+            found[row], = self.combine([self.known[p] for p in parts], np.arange(len(parts)), np.array([0, len(parts)]))
+        return found
 
 
 @lru_cache(maxsize=None)
 def lengths(path: str) -> PieceEncoder:
     """This worker's encoder that keeps numbers of tokens."""
-    return PieceEncoder(path, len)
+    return PieceEncoder(path, len, summed)
 
 
 @lru_cache(maxsize=None)
 def id_bytes(path: str) -> PieceEncoder:
     """This worker's encoder that keeps ids as little-endian unsigned 32-bit numbers."""
-    return PieceEncoder(path, lambda encoded: array("I", encoded.ids).tobytes())
-
+    return PieceEncoder(path, lambda encoded: array("I", encoded.ids).tobytes(), joined)
 
-def forget_pieces() -> None:
-    """Free what this worker remembers, for other work that needs the memory."""
-    lengths.cache_clear()
-    id_bytes.cache_clear()

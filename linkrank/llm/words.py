@@ -21,8 +21,9 @@ SLICE_BYTES = 8 << 20
 _BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BYTE = np.arange(256, dtype=np.uint8)
-#: Byte tables applied before splitting at white space. TOKENS only lowers A to Z;
+#: Byte tables applied before splitting at white space. AS_WRITTEN changes nothing, TOKENS only lowers A to Z;
 #: TERMS also turns every ASCII character that is no letter or digit into a space.
+AS_WRITTEN = _BYTE
 TOKENS = np.where((_BYTE >= 65) & (_BYTE <= 90), _BYTE + 32, _BYTE).astype(np.uint8)
 TERMS = np.where((TOKENS >= 128) | ((TOKENS >= 97) & (TOKENS <= 122))
                  | ((TOKENS >= 48) & (TOKENS <= 57)), TOKENS, 32).astype(np.uint8)

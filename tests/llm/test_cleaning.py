@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linkrank.llm import decontaminate, language, near_duplicates, quality, secrets
@@ -69,3 +74,21 @@ def test_rare_languages_are_learnt(spark):
     assert prototypes.languages == quality.build_references(docs).languages == sorted({lang for _, lang in rows})
     found = language.identify_language(docs.where("lang in ('en', 'ru')").distinct(), prototypes).collect()
     assert sorted((r.lang, r.lang_pred) for r in found) == [("en", "en"), ("ru", "ru")]
+
+
+def test_repeats_count_as_written(spark):
+    docs = spark.createDataFrame([("The end of it, the end of it",), ("the end of it, the end of it",)], "text string") \
+        .withColumn("lang", F.lit("en"))
+    found = quality.measure_quality(docs, quality.build_references(docs)).collect()
+    assert {r.text[0]: r.n_repeat_words for r in found} == {"T": 0, "t": 6}
+
+
+def test_memory_for_many_letters():
+    """Five megabytes of made-up text with ten thousand different letters."""
+    letters = np.random.default_rng(1).integers(0x4E00, 0x4E00 + 10_000, 1_700_000, np.uint32)
+    text = pa.array([letters.astype("<u4").tobytes().decode("utf-32-le")])
+    tracemalloc.start()
+    triples = sum(len(vectors) for *_, vectors in language._bindings(text))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert triples > 1_000_000 and peak < 200 << 20

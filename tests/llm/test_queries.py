@@ -104,7 +104,7 @@ def test_quality_verdicts(spark, tables, docs):
         words = WORD.findall(text)
         runs = defaultdict(list)
         for i in range(len(words) - 2):
-            runs[tuple(low(w) for w in words[i:i + 3])].append(i)
+            runs[tuple(words[i:i + 3])].append(i)
         repeated = {i + k for at in runs.values() if len(at) > 1 for i in at for k in range(3)}
         lines = [x for x in text.split("\n") if WORD.search(x)]
         assert tuple(r)[1:6] == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
