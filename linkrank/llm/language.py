@@ -91,7 +91,7 @@ def _bindings(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
         vectors = np.ones((len(block), DIMENSIONS), np.int8)
         for place in range(3):
             points, at = np.unique((block >> place * _BITS) & ((1 << _BITS) - 1), return_inverse=True)
-            vectors *= np.stack([np.roll(_letter_vector(int(p)), place) for p in points])[at]
+            vectors *= np.roll(np.stack([_letter_vector(int(p)) for p in points]), place, axis=1)[at]
         here = slice(None) if len(block) == len(distinct) else np.flatnonzero(numbers // TRIPLE_BLOCK == first // TRIPLE_BLOCK)
         yield rows[here], numbers[here] - first, counts[here], vectors.astype(np.float32)
 
