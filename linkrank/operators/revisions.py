@@ -68,20 +68,35 @@ def page_links(pages: DataFrame) -> DataFrame:
         F.coalesce(F.col("wikitext"), F.lit(""))).alias("targets"))
 
 
-def link_changes(edits: DataFrame) -> DataFrame:
-    """Targets each revision added and removed against the page's previous one.
-
-    Identical repeated rows count once; a deletion has no targets; the
-    first revision of a page adds all its targets.
-    """
-    revs = (with_page(edits)
+def revision_targets(edits: DataFrame) -> DataFrame:
+    """(edit_id, title, rev_time, targets) of each distinct revision; a deletion has no targets."""
+    return (with_page(edits)
             .select("edit_id", "title", "rev_time",
                     F.array_sort(F.array_distinct(markup.body_targets(
                         F.coalesce(F.col("wikitext"), F.lit(""))))).alias("targets"))
             .distinct())  # rows without their text
+
+
+def target_changes(revs: DataFrame) -> DataFrame:
+    """Targets each revision added and removed against the page's previous one."""
     paired = with_previous(revs, "title", ["rev_time", "edit_id"], ["targets"])
     prev = F.coalesce(F.col("prev_targets"), empty_strings())
     return paired.select(
         "edit_id", "title", "rev_time",
         F.array_sort(F.array_except(F.col("targets"), prev)).alias("added"),
         F.array_sort(F.array_except(prev, F.col("targets"))).alias("removed"))
+
+
+def link_changes(edits: DataFrame) -> DataFrame:
+    """Targets each revision added and removed against the page's previous one.
+
+    Identical repeated rows count once; a deletion has no targets; the
+    first revision of a page adds all its targets.
+    """
+    return target_changes(revision_targets(edits))
+
+
+def daily_changes(revs: DataFrame) -> DataFrame:
+    """(day, added, removed): links added and removed on each day with a revision."""
+    return (target_changes(revs).groupBy(F.to_date("rev_time").alias("day"))
+            .agg(F.sum(F.size("added")).alias("added"), F.sum(F.size("removed")).alias("removed")))

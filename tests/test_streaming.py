@@ -8,6 +8,7 @@ import os
 from linkrank.operators import revisions as rev
 from linkrank.plans.wiki_graph import build_wiki_graph
 from linkrank.sources.tagged import read_tagged_records
+from linkrank.streaming.churn import LinkChurn, start_churn_stream
 from linkrank.streaming.dumps import DumpTables, start_dump_stream
 from linkrank.streaming.revisions import EDIT_SCHEMA, CurrentWiki, start_revision_stream
 
@@ -90,3 +91,27 @@ def test_dump_stream_links_pages_that_arrive_later(spark, scratch):
     assert got == sorted(map(tuple, batch.collect()))
     assert got == [("A", "A"), ("A", "B"), ("A", "B"), ("B", "A")]
     assert len(tables.records.versions()) == 2
+
+
+def test_late_revisions_change_days_already_counted(spark, scratch):
+    """Made-up revisions of one page: the one between the two others arrives last, after a restart."""
+    def day(number):
+        return dt.datetime(2026, 3, number, 12, tzinfo=dt.timezone.utc)
+
+    def count(rows):
+        folder = os.path.join(scratch, "in", f"arrival-{rows[0][0]}")
+        spark.createDataFrame(rows, EDIT_SCHEMA).coalesce(1).write.parquet(folder)
+        churn = LinkChurn(spark, os.path.join(scratch, "churn"))
+        start_churn_stream(spark, os.path.join(scratch, "in"), churn, os.path.join(scratch, "ckpt"),
+                           available_now=True).awaitTermination()
+        return {r.day.day: (r.added, r.removed) for r in churn.per_day().collect()}
+
+    first, last = (1, "A", day(1), day(1), "[[X]] [[Y]]"), (3, "A", day(5), day(5), "[[Y]] [[Z]]")
+    assert count([first, last]) == {1: (2, 0), 5: (1, 1)}
+    # Now X goes on the third day, so that the fifth only adds Z.
+    late = (2, "A", day(3), day(9), "[[Y]]")
+    assert count([late, first, (4, "B", day(3), day(9), None)]) == {1: (2, 0), 3: (0, 1), 5: (1, 0)}
+    # A batch that is repeated changes nothing.
+    churn = LinkChurn(spark, os.path.join(scratch, "churn"))
+    churn.merge_batch(spark.createDataFrame([late], EDIT_SCHEMA), 1)
+    assert {r.day.day: (r.added, r.removed) for r in churn.per_day().collect()} == {1: (2, 0), 3: (0, 1), 5: (1, 0)}
