@@ -117,3 +117,10 @@ def loose_spelling(title: Column | str) -> Column:
     name = F.replace(F.translate(F.substring_index(_col(title), "|", 1), "\u00a0", "_"), F.lit(","), F.lit(""))
     name = F.regexp_replace(F.regexp_replace(name, "_+", "_"), "^_|_$", "")
     return F.concat(F.lower(F.substring(name, 1, 1)), F.substring(name, F.lit(2), F.length(name)))
+
+
+def record_time(xml: Column | str) -> Column:
+    """Time of a record's first timestamp (such as ``2026-03-01T00:00:00Z``); null without a valid one."""
+    x = _col(xml)
+    start, length = _between(x, "<timestamp>", "</timestamp>")
+    return F.try_to_timestamp(F.when(start > 0, F.substring(x, start, length)), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))

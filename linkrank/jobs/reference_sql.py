@@ -314,3 +314,41 @@ SELECT edit_id, title, rev_time,
        list_sort(list_filter(targets, lambda x: NOT list_contains(prev, x))) AS added,
        list_sort(list_filter(prev, lambda x: NOT list_contains(targets, x))) AS removed
 FROM pv"""
+
+MERGE_EDITS_INTO_DUMP_SQL = RECORDS + "," + LATEST.removeprefix("WITH ") + f""",
+dtime AS (SELECT {norm('raw_title')} AS title,
+                 max(try_cast(nullif(regexp_extract(rec.xml, '<timestamp>(.*?)</timestamp>', 1), '') AS TIMESTAMPTZ)) AS changed
+          FROM pos3 JOIN rec USING (dump_file, byte_offset) WHERE raw_title <> '' GROUP BY 1),
+won AS (SELECT lt.* FROM lt LEFT JOIN dtime d USING (title) WHERE d.changed IS NULL OR lt.rev_time >= d.changed),
+merged AS (SELECT title, 'dump' AS source FROM vertices WHERE title NOT IN (SELECT title FROM won)
+           UNION ALL SELECT title, 'edit' FROM won WHERE wikitext IS NOT NULL),
+mlinks AS (SELECT src, dst FROM alllinks WHERE src NOT IN (SELECT title FROM won)
+           UNION ALL SELECT title, unnest(list_distinct({targets_of('wikitext')})) FROM won WHERE wikitext IS NOT NULL),
+medges AS (SELECT src, dst FROM mlinks WHERE dst IN (SELECT title FROM merged))
+SELECT m.title, m.source, l.outlinks FROM merged m
+JOIN ({lists_of('merged', 'medges', 'src', 'dst', 'outlinks')}) l USING (title)"""
+
+# ---- link structure of the scanned records ------------------------------------------
+
+RELATED_PAGES_SQL = RECORDS + """,
+lk AS (SELECT DISTINCT src, dst FROM edges),
+size AS (SELECT dst, count(*) AS n FROM lk GROUP BY dst),
+pair AS (SELECT a.dst AS title, b.dst AS related, count(*) AS shared FROM lk a JOIN lk b ON a.src = b.src AND a.dst <> b.dst
+         GROUP BY 1, 2),
+alike AS (SELECT p.*, shared::DOUBLE / (x.n + y.n - shared) AS similarity FROM pair p
+          JOIN size x ON x.dst = p.title JOIN size y ON y.dst = p.related)
+SELECT title, row_number() OVER (PARTITION BY title ORDER BY similarity DESC, shared DESC, related) AS position,
+       related, shared, similarity FROM alike QUALIFY position <= 10"""
+
+
+def _loose(title: str) -> str:
+    """Spelling of a title without what links get wrong."""
+    name = f"replace(replace(split_part({title}, '|', 1), chr(160), '_'), ',', '')"
+    name = f"trim(regexp_replace({name}, '_+', '_', 'g'), '_')"
+    return f"lower({name}[1]) || {name}[2:]"
+
+
+RED_LINK_REPAIRS_SQL = RECORDS + f""",
+red AS (SELECT dst AS target, count(*) AS links FROM alllinks WHERE dst NOT IN (SELECT title FROM vertices) GROUP BY dst),
+spelled AS (SELECT {_loose('title')} AS spelling, list_sort(list(title)) AS pages FROM vertices GROUP BY 1)
+SELECT target, pages, links FROM red JOIN spelled ON spelling = {_loose('target')} WHERE spelling <> ''"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
-from linkrank.operators import refresh
+from linkrank.operators import merge, refresh
 from linkrank.operators import revisions as rev
 from linkrank.operators import skew
 from linkrank.plans.ranking import final_ranks, final_report
@@ -74,3 +74,16 @@ def incremental_rank_refresh(spark: SparkSession, tables_dir: str, days: int = 7
 def revision_link_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Targets every revision added and removed against the previous one."""
     return rev.link_changes(_edits(spark, tables_dir))
+
+
+def merge_edits_into_dump(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Out-link lists of the dump's wiki after all revisions are merged into it.
+
+    The pages are kept at ``table_dir``, by default a new folder: those of the
+    dump as the first version, each merge as one more.
+    """
+    table = VersionedTable(spark, table_dir or work_dir(spark, "merged-wiki"))
+    version, stored = table.latest()
+    if stored is None:
+        version, stored = 0, table.write(0, merge.pages_of_dump(read_table(spark, tables_dir, "wiki_records")))
+    return merge.outlinks(table.write(version + 1, merge.merge_edits(stored, _edits(spark, tables_dir))))

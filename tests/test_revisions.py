@@ -106,3 +106,22 @@ def test_wrong_ranks_are_noticed(spark):
     for wrong in ([("a", 0.5)], [("a", 0.5), ("b", 0.2500001)], [("a", 0.5), ("b", 0.25), ("c", 0.1)], [("a", 0.5), ("b", None)]):
         with pytest.raises(ValueError, match="full ranking"):
             refresh.check_ranks(spark.createDataFrame(wrong, "title string, rank double"), right)
+
+
+def test_merging_edits_into_a_dump(spark, scratch):
+    """Made-up pages: replaced, too new to replace, without a time, deleted and new; merging twice changes nothing."""
+    def record(title, time, text):
+        stamp = f"<timestamp>{time}</timestamp>" if time else ""
+        return f"<page><title>{title}</title>{stamp}<text>{text}</text></page>"
+
+    records = [record("A", "2026-03-01T00:00:10Z", "[[B]] [[Gone]]"), record("B", "2026-03-01T00:00:10Z", "[[A]]"),
+               record("B", "2026-03-01T00:00:30Z", "[[A]]"), record("C", None, "[[A]]"), record("Gone", "2026-03-01T00:00:05Z", "")]
+    spark.createDataFrame([("f", i, x) for i, x in enumerate(records)], "dump_file string, byte_offset bigint, xml string") \
+        .write.parquet(f"{scratch}/wiki_records.parquet")
+    edits = [(1, "A", t(10), t(11), "[[New page]] [[B]]"), (2, "B", t(20), t(21), "[[C]]"), (3, "C", t(0), t(1), "[[B]] [[C]]"),
+             (4, "Gone", t(7), t(8), None), (5, "New page", t(1), t(2), "[[Gone]]"), (6, "Never", t(1), t(2), None)]
+    spark.createDataFrame(edits, SCHEMA).write.parquet(f"{scratch}/page_edits.parquet")
+    want = [("A", "edit", ["B", "New_page"]), ("B", "dump", ["A", "A"]), ("C", "edit", ["B", "C"]), ("New_page", "edit", [])]
+    for _ in range(2):
+        found = jobs.merge_edits_into_dump(spark, scratch, f"{scratch}/wiki").collect()
+        assert sorted(map(tuple, found)) == want
