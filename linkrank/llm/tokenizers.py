@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from linkrank.llm.words import give_back_memory
+
 #: Pieces that a worker remembers; then it starts anew.
 REMEMBERED = 500_000
 #: Bytes of new pieces that are encoded in one call.
@@ -125,3 +127,4 @@ def forget_pieces() -> None:
     """Free what this worker remembers, for other work that needs the memory."""
     lengths.cache_clear()
     id_bytes.cache_clear()
+    give_back_memory()

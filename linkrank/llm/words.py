@@ -7,6 +7,7 @@ instead of every word of every text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 #: Texts handled together, in bytes; one longer text is handled alone.
 SLICE_BYTES = 8 << 20
+#: Texts sent to Python together by a job of many kinds of work, whose workers live on from one to the next.
+BATCH_BYTES = 4 << 20
 _BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _BYTE = np.arange(256, dtype=np.uint8)
@@ -59,13 +62,21 @@ def split_words(texts: pa.Array, table: np.ndarray = TOKENS) -> Words:
 
 
 def text_batches(spark: SparkSession) -> None:
-    """Let Spark send texts to Python in batches of about ``SLICE_BYTES``, unless the session has its own size.
+    """Let Spark send texts to Python in batches of about ``BATCH_BYTES``, unless the session has its own size.
 
     A batch is held by the executor and by its worker at once, so Spark's
     default of 64 MB takes several times that for every core.
     """
     if _BATCH_KEY not in spark.conf.getAll:
-        spark.conf.set(_BATCH_KEY, str(SLICE_BYTES))
+        spark.conf.set(_BATCH_KEY, str(BATCH_BYTES))
+
+
+def give_back_memory() -> None:
+    """Return what this worker has freed to the system, where its C library can do that."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -78,7 +89,8 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
         yield batch.slice(start, stop - start)
         start = stop
-    pa.default_memory_pool().release_unused()  # a worker may wait long for its next task
+    if start and ends[-1] >= most // 8:  # many small batches would spend their time on it
+        give_back_memory()  # a worker may wait long for its next task
 
 
 def with_text_columns(docs: DataFrame, text: str, added: str,
