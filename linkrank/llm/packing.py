@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from linkrank.llm.tokenizers import forget_pieces, id_bytes
+from linkrank.llm.tokenizers import REMEMBERED, forget_pieces, id_bytes
 from linkrank.llm.words import slices
 from linkrank.session import work_dir
 
@@ -74,12 +74,14 @@ class OpenSequences:
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS,
-                  doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
+                  doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False,
+                  remembered: int = REMEMBERED) -> DataFrame:
     """Pieces of at most ``size`` tokens: ``doc_id, piece, start, length, ids_crc32[, ids]``.
 
     A document is its text's token ids and then ``end_id``. Only documents of
     more than ``size`` tokens are cut. ``ids`` holds little-endian unsigned
-    32-bit numbers.
+    32-bit numbers. ``remembered`` stretches of text are encoded only once by a
+    worker; fewer take less memory and more time.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     end = end_id.to_bytes(4, "little")
@@ -90,7 +92,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQU
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 12 << 20):
-                documents = id_bytes(tokenizer).encode(part.column("text"))
+                documents = id_bytes(tokenizer, remembered).encode(part.column("text"))
                 owner, pieces = [], []
                 for row, ids in enumerate(documents):
                     ids += end
@@ -155,9 +157,10 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS, most: int = OPEN
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int = SEQUENCE_TOKENS,
-                   doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False,
+                   remembered: int = REMEMBERED) -> DataFrame:
     """Where each piece of each document stands: see :func:`cut_documents` and :func:`pack_pieces`."""
-    return pack_pieces(cut_documents(docs, tokenizer, end_id, size, doc_id, text, keep_ids), size)
+    return pack_pieces(cut_documents(docs, tokenizer, end_id, size, doc_id, text, keep_ids, remembered), size)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

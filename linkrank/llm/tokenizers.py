@@ -58,13 +58,14 @@ def summed(values: list[int], numbers: np.ndarray, starts: np.ndarray) -> list[i
 class PieceEncoder:
     """What ``keep`` makes of the token ids of each piece, put together by ``combine`` (see :func:`joined`)."""
 
-    def __init__(self, path: str, keep: Callable[[object], object], combine: Callable[[list, np.ndarray, np.ndarray], list]):
+    def __init__(self, path: str, keep: Callable[[object], object], combine: Callable[[list, np.ndarray, np.ndarray], list],
+                 remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.keep, self.combine = keep, combine
+        self.keep, self.combine, self.remembered = keep, combine, remembered
         self.known: dict[str, object] = {}
 
     def _encode(self, batch: list[str]) -> None:
@@ -73,7 +74,7 @@ class PieceEncoder:
 
     def learn(self, wanted: Iterable[str]) -> None:
         """Encode the pieces that are new, in batches of about equal bytes."""
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         batch, size = [], 0
         for piece in set(wanted).difference(self.known):
@@ -118,9 +119,9 @@ def lengths(path: str) -> PieceEncoder:
 
 
 @lru_cache(maxsize=None)
-def id_bytes(path: str) -> PieceEncoder:
+def id_bytes(path: str, remembered: int = REMEMBERED) -> PieceEncoder:
     """This worker's encoder that keeps ids as little-endian unsigned 32-bit numbers."""
-    return PieceEncoder(path, lambda encoded: array("I", encoded.ids).tobytes(), joined)
+    return PieceEncoder(path, lambda encoded: array("I", encoded.ids).tobytes(), joined, remembered)
 
 
 def forget_pieces() -> None:
