@@ -15,6 +15,9 @@ from linkrank.llm.tokenizers import tokenizer_path
 from linkrank.llm.words import text_batches
 from linkrank.session import read_table, work_dir
 
+#: Encoded pieces of text that a packing worker keeps; it has little memory left after the other stages.
+REMEMBERED_PIECES = 150_000
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars``, if they have it, of the text as it is now."""
@@ -53,7 +56,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place all texts in training sequences."""
     text_batches(spark)
-    return packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID)
+    return packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), END_ID, remembered=REMEMBERED_PIECES)
 
 
 STAGES = [
