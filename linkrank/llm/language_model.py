@@ -30,21 +30,41 @@ from linkrank.session import work_dir
 
 #: Ends each text; no word holds white space.
 END = "\n"
-OWN_CLASSES, SHARED_CLASSES = 24, 40
-CLASSES = OWN_CLASSES + SHARED_CLASSES
-#: Hash places of each of the three features.
-BUCKETS = 4096
 ROUNDS, RATE, STEP_TOKENS = 2, 0.5, 4096
 #: Scores stay within what single precision can take an exponential of.
 MOST_SCORE = 60
 #: Words with at least 1/FREQUENT of all tokens go to every task; there are FREQUENT at most.
 FREQUENT = 1_000_000
-_WEIGHT_ROWS = 512  # in one row of what tasks send
+_WEIGHT_ROWS = 128  # in one row of what tasks send
+
+
+class Size(NamedTuple):
+    """How much a model can tell apart: ``places`` are the hash places of each of the three features."""
+
+    own_classes: int
+    shared_classes: int
+    places: int
+
+    @property
+    def classes(self) -> int:
+        return self.own_classes + self.shared_classes
+
+
+def size_for(distinct: int) -> Size:
+    """The size of a model of texts with so many different words.
+
+    Places grow with the cube root of the number of words and classes with
+    its logarithm, so that what a task holds and sends stays far below what it
+    reads, and the work for each word hardly grows.
+    """
+    bits = distinct.bit_length() + 1
+    return Size(3 * bits // 2, 2 * bits, 1 + round(96 * distinct ** (1 / 3)))
 
 
 class Model(NamedTuple):
     tokens: int
     distinct: int
+    size: Size
     own: dict[str, int]
     class_sizes: np.ndarray  # counts plus one of the words of each class, and one for unseen words
     weights: np.ndarray
@@ -61,11 +81,7 @@ class Tokens(NamedTuple):
     features: np.ndarray
 
 
-def _shared_class(start: bytes) -> int:
-    return OWN_CLASSES + zlib.crc32(start) % SHARED_CLASSES
-
-
-def _read(texts: pa.Array, own: dict[str, int]) -> Tokens:
+def _read(texts: pa.Array, own: dict[str, int], size: Size) -> Tokens:
     words = split_words(texts)
     rows = len(texts)
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([END], words.vocabulary.type)])
@@ -76,7 +92,8 @@ def _read(texts: pa.Array, own: dict[str, int]) -> Tokens:
     inside[ends] = False
     word[inside] = words.ids
     starts = pc.utf8_slice_codeunits(vocabulary, 0, 2).cast(pa.large_binary()).dictionary_encode()
-    kinds = np.array([_shared_class(s) for s in starts.dictionary.to_pylist()])[starts.indices.to_numpy()]
+    shared = np.array([zlib.crc32(s) % size.shared_classes for s in starts.dictionary.to_pylist()])
+    kinds = size.own_classes + shared[starts.indices.to_numpy()]
     found = pc.index_in(pa.array(list(own), vocabulary.type), vocabulary).to_pylist()
     for number, at in zip(own.values(), found):
         if at is not None:
@@ -87,7 +104,7 @@ def _read(texts: pa.Array, own: dict[str, int]) -> Tokens:
         same = row[back:] == row[:-back]
         before[back - 1, back:][same] = hashes[:-back][same] + 1
     pair = (before[0] * 0x9E3779B1 + before[1] * 0x85EBCA77) >> 7
-    features = np.stack([before[0] % BUCKETS, BUCKETS + before[1] % BUCKETS, 2 * BUCKETS + pair % BUCKETS], 1)
+    features = np.stack([before[0], before[1], pair], 1) % size.places + np.arange(3) * size.places
     return Tokens(row, word, vocabulary, kinds[word], features)
 
 
@@ -127,7 +144,7 @@ def _learn(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, tokens: T
         np.exp(slope, out=slope)
         slope /= -slope.sum(1, keepdims=True)
         slope[np.arange(len(classes)), classes] += 1
-        for column in features.T.astype(np.uint16):  # sorted by radix
+        for column in features.T.astype(np.uint16 if len(weights) <= 1 << 16 else np.int32):  # short ones sort by radix
             order = np.argsort(column, kind="stable")
             column = column[order]
             first = np.flatnonzero(np.concatenate(([True], column[1:] != column[:-1])))
@@ -157,13 +174,13 @@ def count_words(docs: DataFrame, own_text: str = "text") -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")))
 
 
-def _class_of(word: Column, own: dict[str, int]) -> Column:
-    shared = F.lit(OWN_CLASSES) + F.pmod(F.crc32(F.substring(word, 1, 2).cast("binary")), F.lit(SHARED_CLASSES))
+def _class_of(word: Column, own: dict[str, int], size: Size) -> Column:
+    shared = F.lit(size.own_classes) + F.pmod(F.crc32(F.substring(word, 1, 2).cast("binary")), F.lit(size.shared_classes))
     known = F.create_map(*[F.lit(x) for pair in own.items() for x in pair]) if own else None
     return (shared if known is None else F.coalesce(F.try_element_at(known, word), shared)).cast("int")
 
 
-def _improved(docs: DataFrame, text: str, own: dict[str, int], weights: np.ndarray) -> np.ndarray:
+def _improved(docs: DataFrame, text: str, own: dict[str, int], size: Size, weights: np.ndarray) -> np.ndarray:
     """Weights after each task has learnt from its share of ``docs``."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(weights)
@@ -174,8 +191,8 @@ def _improved(docs: DataFrame, text: str, own: dict[str, int], weights: np.ndarr
         squares, seen = np.zeros(len(start), np.float32), np.zeros(len(start), np.float32)
         for batch in batches:
             for part in slices(batch, text):
-                _learn(new, squares, seen, _read(part.column(text), own))
-        change = (new - start) * seen[:, None]
+                _learn(new, squares, seen, _read(part.column(text), own, size))
+        change = np.subtract(new, start, out=new).astype(np.float16)
         blocks = [b for b in range(0, len(start) - 1, _WEIGHT_ROWS) if seen[b:b + _WEIGHT_ROWS].any()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(blocks, pa.int32()), pa.array([change[b:b + _WEIGHT_ROWS].tobytes() for b in blocks], pa.binary()),
@@ -185,44 +202,50 @@ def _improved(docs: DataFrame, text: str, own: dict[str, int], weights: np.ndarr
         sums: dict[int, list[np.ndarray]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                parts = [np.frombuffer(row[c], np.float32).astype(float) for c in ("change", "seen")]
+                seen = np.frombuffer(row["seen"], np.float32).astype(float)
+                change = np.frombuffer(row["change"], np.float16).reshape(len(seen), -1)
+                parts = [change * seen[:, None], seen]
                 sums[row["block"]] = [a + b for a, b in zip(sums[row["block"]], parts)] if row["block"] in sums else parts
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.int32()), *(pa.array([s[k].astype(np.float32).tobytes() for s in sums.values()],
                                                           pa.binary()) for k in (0, 1))], names=["block", "change", "seen"])
 
-    schema = "block int, change binary, seen binary"
+    schema = "block int, change binary, seen binary"  # changes in half precision, then their sums in single
     new = weights.copy()
     # As many rows as the model has blocks, whatever the input.
     for row in docs.select(text).mapInArrow(run, schema).repartition("block").mapInArrow(add, schema).collect():
         seen = np.frombuffer(row["seen"], np.float32)
-        change = np.frombuffer(row["change"], np.float32).reshape(len(seen), CLASSES)
+        change = np.frombuffer(row["change"], np.float32).reshape(len(seen), size.classes)
         new[row["block"]:row["block"] + len(seen)] += change / np.maximum(seen, 1)[:, None]
     shared.unpersist()
     return new
 
 
-def train(docs: DataFrame, counts: DataFrame, text: str = "text") -> Model:
-    """A model of the texts in ``docs`` whose ``learn`` is true; ``counts`` is their :func:`count_words`."""
+def train(docs: DataFrame, counts: DataFrame, text: str = "text", size: Size | None = None) -> Model:
+    """A model of the texts in ``docs`` whose ``learn`` is true; ``counts`` is their :func:`count_words`.
+
+    Its size follows the number of different words unless ``size`` is given.
+    """
     total = counts.agg(F.sum("n"), F.sum("learnt"), F.count(F.when(F.col("learnt") > 0, 1))).first()
     every, tokens, distinct = (int(x or 0) for x in total)
+    size = size or size_for(distinct)
     own = {r["word"]: i for i, r in enumerate(counts.where("learnt > 0").orderBy(F.desc("learnt"), "word")
-                                              .limit(OWN_CLASSES).collect())}
-    sizes = np.ones(CLASSES)
+                                              .limit(size.own_classes).collect())}
+    sizes = np.ones(size.classes)
     sizes[:len(own)] = 0  # no unseen word belongs to a word's own class
-    held = np.ones(CLASSES)
-    for r in counts.where("learnt > 0").groupBy(_class_of(F.col("word"), own).alias("c")).agg(
+    held = np.ones(size.classes)
+    for r in counts.where("learnt > 0").groupBy(_class_of(F.col("word"), own, size).alias("c")).agg(
             F.sum("learnt").alias("n"), F.count(F.lit(1)).alias("v")).collect():
         sizes[r["c"]] += r["n"] + r["v"]
         held[r["c"]] += r["n"]
-    weights = np.zeros((3 * BUCKETS + 1, CLASSES), np.float32)
+    weights = np.zeros((3 * size.places + 1, size.classes), np.float32)
     weights[-1] = np.log(held / held.sum())
     turn = F.pmod(F.xxhash64(text), F.lit(ROUNDS))
     for number in range(ROUNDS):
-        weights = _improved(docs.where(F.col("learn") & (F.coalesce(turn, F.lit(0)) == number)), text, own, weights)
+        weights = _improved(docs.where(F.col("learn") & (F.coalesce(turn, F.lit(0)) == number)), text, own, size, weights)
     frequent = {r["word"]: r["learnt"] for r in counts.where(
         (F.col("n") >= every / FREQUENT) | (F.col("word") == END)).select("word", "learnt").toLocalIterator()}
-    return Model(tokens, distinct, own, np.maximum(sizes, 1), weights, frequent)
+    return Model(tokens, distinct, size, own, np.maximum(sizes, 1), weights, frequent)
 
 
 def score_texts(docs: DataFrame, model: Model, counts: DataFrame, text: str = "text") -> DataFrame:
@@ -239,7 +262,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, text: str = "t
 
     def compute(batch: pa.RecordBatch) -> list:
         own = shared.value
-        tokens, rows = _read(batch.column(text), own.own), batch.num_rows
+        tokens, rows = _read(batch.column(text), own.own, own.size), batch.num_rows
         count = np.array([own.frequent.get(w, -1) for w in tokens.vocabulary.to_pylist()])
         log_count, known = np.log10(np.maximum(count, 0) + 1), count > 0
         classes = np.empty(len(tokens.row))
