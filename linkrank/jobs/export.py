@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
-from linkrank.operators import skew
+from linkrank.operators import sensitivity, skew
 from linkrank.operators.order import ordered_positions
 from linkrank.plans.ranking import final_report
 from linkrank.session import read_table
@@ -99,6 +99,12 @@ def rank_link_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return final_report(eg.pages, eg.edges, n=eg.n)
 
 
+def rank_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's rank and position for damping 0.80, 0.85 and 0.90, and how far it moves between them."""
+    eg = export_graph(spark, tables_dir)
+    return sensitivity.rank_moves(r.prepare_graph(eg.pages, eg.edges, n=eg.n))
+
+
 def top_linked_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The k pages with the most surviving in-links; ties at the cut kept."""
     eg = export_graph(spark, tables_dir)

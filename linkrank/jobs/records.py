@@ -18,7 +18,7 @@ from linkrank.operators import wiki
 from linkrank.operators.order import ordered_positions
 from linkrank.plans.ranking import final_report
 from linkrank.plans.wiki_graph import WikiGraph, build_wiki_graph
-from linkrank.session import join_path, read_table, work_dir
+from linkrank.session import join_path, read_table, table_path, work_dir
 from linkrank.sources import sinks
 
 
@@ -32,7 +32,7 @@ def _graph(spark: SparkSession, tables_dir: str) -> WikiGraph:
 
 def parse_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title and wiki body of every distinct titled record."""
-    return wiki.parse_pages(_records(spark, tables_dir))
+    return wiki.parse_pages(wiki.once_each(spark, table_path(tables_dir, "wiki_records")), deduplicate=False)
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:

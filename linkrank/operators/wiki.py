@@ -12,10 +12,12 @@ whole page bodies wherever possible. Because copies are identical, it is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions import markup
+from linkrank.operators import skew
 
 RECORD_KEY = ["dump_file", "byte_offset"]
 
@@ -24,6 +26,22 @@ def _has_title(title: str = "title"):
     return F.col(title).isNotNull() & (F.col(title) != "")
 
 
+def once_each(spark: SparkSession, path: str) -> DataFrame:
+    """The records of the Parquet files at ``path``, each record once, without moving their text.
+
+    Only the keys are grouped, to find records that occur again and the place
+    of their first copy. That table is broadcast if it is measured to be small.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    records = spark.read.parquet(path)
+    again = (records.select(*RECORD_KEY, place.alias("_place")).groupBy(*RECORD_KEY)
+             .agg(F.count(F.lit(1)).alias("_copies"), F.min("_place").alias("_first")).where("_copies > 1")
+             .drop("_copies").persist(StorageLevel.MEMORY_AND_DISK))
+    _, size = skew.measured_bytes(again.select("dump_file", F.col("_first.file").alias("file")), ["dump_file", "file"])
+    return (records.select("*", place.alias("_place")).join(skew.maybe_broadcast(again, size), RECORD_KEY, "left")
+            .where(F.col("_first").isNull() | (F.col("_first") == F.col("_place"))).select(records.columns))
+
+
 def parse_pages(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per distinct record with a non-empty title: title and body.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from linkrank.jobs import records
 from linkrank.operators import rank as r
 
 
@@ -64,3 +65,16 @@ def test_plan_size_constant_over_iterations(spark, static_plans):
         ranks = r.checkpoint_state(k, r.update_ranks(gr, ranks))
         sizes.append(len(plan_text(r.update_ranks(gr, ranks)).splitlines()))
     assert len(set(sizes)) == 1
+
+
+def test_page_texts_are_not_shuffled(spark, static_plans, data_root):
+    """Only keys are grouped to find records that were read twice."""
+    lines = plan_text(records.parse_pages(spark, f"{data_root}/sf0.001")).splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan" in line and "xml#" in line]
+    assert len(scans) == 1
+    depth = len(lines[scans[0]]) - len(lines[scans[0]].lstrip(" :+-"))
+    for line in reversed(lines[:scans[0]]):
+        above = len(line) - len(line.lstrip(" :+-"))
+        if above < depth:
+            assert "Exchange" not in line
+            depth = above
