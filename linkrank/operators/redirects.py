@@ -39,17 +39,18 @@ def follow_redirects(redirects: DataFrame) -> DataFrame:
     """(title, end) of redirects: the first title on the way that is none, null if the way runs in a circle.
 
     ``redirects`` has each title once. Each turn doubles the steps that are
-    known, so a chain takes as many turns as its length has binary digits;
-    what is then still on the way runs in a circle.
+    known, so a chain takes as many turns as its length has binary digits.
+    A turn that brings no more titles to their end leaves only circles.
     """
     sends = redirects.select(F.col("title").alias("end"), F.lit(False).alias("_there"))
     ways = checkpoint_state(0, redirects.select("title", F.col("destination").alias("end")).join(sends, "end", "left")
                             .select("title", "end", F.coalesce("_there", F.lit(True)).alias("there")))
-    total, steps = ways.count(), 1
-    while steps < total and not ways.where("not there").isEmpty():
+    turn, before, waiting = 0, None, ways.where("not there").count()
+    while waiting and waiting != before:
+        turn += 1
         onward = ways.select(F.col("title").alias("end"), F.col("end").alias("_end"), F.col("there").alias("_there"))
-        moved = ways.where("not there").join(onward, "end").select(
-            "title", F.col("_end").alias("end"), F.col("_there").alias("there"))
-        ways = checkpoint_state(steps, ways.where("there").unionByName(moved))
-        steps *= 2
+        # Ends that are no redirects find nothing onward and stay. A union of both kinds would double the partitions.
+        ways = checkpoint_state(turn, ways.join(onward, "end", "left").select(
+            "title", F.coalesce("_end", "end").alias("end"), F.coalesce("_there", "there").alias("there")))
+        before, waiting = waiting, ways.where("not there").count()
     return ways.select("title", F.when(F.col("there"), F.col("end")).alias("end"))

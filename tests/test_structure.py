@@ -11,6 +11,7 @@ import pytest
 from linkrank.functions import markup
 from linkrank.jobs import records, structure
 from linkrank.operators.bow_tie import bow_tie
+from linkrank.operators.redirects import follow_redirects
 from linkrank.operators.related import related_pages
 
 
@@ -176,6 +177,13 @@ def test_redirects(spark, scratch):
     assert {t: n for t, (_, n) in found.items()} == {"Goal": 13, "Else": 0, "Bare": 0, "Twice": 0, "Reader": 0}
 
 
+def test_long_ways_of_redirects_keep_their_partitions(spark):
+    ways = [(f"R{i}", f"R{i + 1}") for i in range(40)] + [("Loop1", "Loop2"), ("Loop2", "Loop1")]
+    found = follow_redirects(spark.createDataFrame(ways, "title string, destination string"))
+    assert {r.title: r.end for r in found.collect()} == {a: None if a.startswith("Loop") else "R40" for a, _ in ways}
+    assert found.rdd.getNumPartitions() <= 8
+
+
 def test_spellings(spark, scratch):
     pairs = [("Paris_Texas", "Paris,_Texas"), ("_alpha_", "Alpha"), ("Beta|no._", "Beta"), ("No\u00a0break", "No_break"),
              ("a___b", "A_b"), ("éa", "Éa")]
