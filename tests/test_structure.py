@@ -177,6 +177,20 @@ def test_redirects(spark, scratch):
     assert {t: n for t, (_, n) in found.items()} == {"Goal": 13, "Else": 0, "Bare": 0, "Twice": 0, "Reader": 0}
 
 
+def test_bow_tie_makes_its_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    pages, links = graph(spark, "ABCDE", [("A", "B"), ("B", "A"), ("B", "C"), ("D", "A")])
+    parts = {x.title: x.part for x in bow_tie(pages, links.mapInArrow(counted, links.schema)).collect()}
+    assert parts == {"A": "core", "B": "core", "C": "out", "D": "in", "E": "island"}
+    assert made.value == 4
+
+
 def test_long_ways_of_redirects_keep_their_partitions(spark):
     ways = [(f"R{i}", f"R{i + 1}") for i in range(40)] + [("Loop1", "Loop2"), ("Loop2", "Loop1")]
     found = follow_redirects(spark.createDataFrame(ways, "title string, destination string"))
