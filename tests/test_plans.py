@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.jobs import records
+from linkrank.operators import graph as g
 from linkrank.operators import rank as r
 
 
@@ -78,3 +80,23 @@ def test_page_texts_are_not_shuffled(spark, static_plans, data_root):
         if above < depth:
             assert "Exchange" not in line
             depth = above
+
+
+def test_links_to_a_hub_are_spread_when_red_links_go(spark):
+    pages = spark.createDataFrame([(f"P{i}",) for i in range(50)], "title string")
+    edges = spark.range(20_000).selectExpr(
+        "concat('P', id) as src", "case when id % 2 = 0 then 'P0' when id % 20 = 1 then 'Red' when id % 20 = 3 then null "
+                                  "else concat('P', id % 60) end as dst")
+    conf = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in conf}
+    for name, value in conf.items():
+        spark.conf.set(name, value)
+    try:
+        kept = g.drop_red_links(edges, pages, pages_bytes=10**12)
+        want = g.drop_red_links(edges, pages, pages_bytes=0)
+        assert kept.columns == ["src", "dst"] and kept.count() == want.count() and kept.exceptAll(want).isEmpty()
+        sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 0.3 * sum(sizes)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
