@@ -100,3 +100,20 @@ def test_links_to_a_hub_are_spread_when_red_links_go(spark):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_preparing_a_graph_makes_its_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    pages = spark.createDataFrame([(f"P{i}",) for i in range(10)], "title string")
+    edges = spark.range(100).selectExpr("concat('P', id % 7) as src", "concat('P', id % 10) as dst") \
+        .mapInArrow(counted, "src string, dst string")
+    graph = r.prepare_graph(pages, edges)
+    assert graph.titles.count() == 10 and graph.edges.count() == 100
+    assert made.value == 100
+    graph.release()
