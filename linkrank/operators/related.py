@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.order import ordered_positions
 from linkrank.operators.reach import title_keys
 
 MOST_RELATED = 10
@@ -47,26 +48,30 @@ def related_pages(pages: DataFrame, edges: DataFrame, k: int = MOST_RELATED, blo
     links = edges.select(key_of(F.col("src")).alias("src"), key_of(F.col("dst")).alias("key")).distinct() \
         .persist(StorageLevel.MEMORY_AND_DISK)
     # Two 64-bit sums over the linkers, and their number, tell sets of linkers apart.
-    kinds = links.groupBy("key").agg(
+    linked_by = links.groupBy("key").agg(
         F.count(F.lit(1)).alias("linkers"), *(F.bit_xor(F.xxhash64("src", F.lit(i))).alias(f"_{i}") for i in (1, 2)))
-    named = (kinds.join(titles, "key").select(F.struct("linkers", "_1", "_2").alias("kind"), "key", "title", "linkers")
+    alike = (linked_by.join(titles, "key").select(F.struct("linkers", "_1", "_2").alias("alike"), "key", "title")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    # A kind goes by the title of its first page; more than k + 1 of its pages are never listed for one page.
-    by_title = Window.partitionBy("kind").orderBy("title")
-    firsts = (named.withColumn("place", F.row_number().over(by_title)).where(F.col("place") <= k + 1)
-              .groupBy("kind", "linkers").agg(F.sort_array(F.collect_list("title")).alias("members"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # More than k + 1 pages of a kind are never listed for one page.
+    by_title = Window.partitionBy("alike").orderBy("title")
+    firsts = (alike.withColumn("place", F.row_number().over(by_title)).where(F.col("place") <= k + 1)
+              .groupBy("alike").agg(F.sort_array(F.collect_list("title")).alias("members")))
+    # A kind goes by the place of its first title among those of all kinds: a small number that also settles ties.
+    kinds = (ordered_positions(firsts, [F.col("members")[0]], "number")
+             .select("alike", F.struct("number", "alike.linkers").alias("kind"), "members")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    named = alike.join(kinds.select("alike", "kind"), "alike").select("key", "title", "kind").persist(StorageLevel.MEMORY_AND_DISK)
     pairs = _pairs(links.join(named.select("key", "kind"), "key").select("src", "kind").distinct(), block)
-    size = F.col("kind.linkers") + F.col("other.linkers") - F.col("shared")
-    both = pairs.withColumn("similarity", F.col("shared") / size)
-    both = (both.unionByName(both.select(F.col("other").alias("kind"), F.col("kind").alias("other"), "shared", "similarity"))
-            .unionByName(firsts.select("kind", F.col("kind").alias("other"), F.col("linkers").alias("shared"),
-                                       F.lit(1.0).alias("similarity"))))
+    # Each pair is found once and turned round here.
+    turns = F.array(F.struct("kind", "other"), F.struct(F.col("other").alias("kind"), F.col("kind").alias("other")))
+    both = (pairs.select(F.explode(turns).alias("turn"), "shared").select("turn.kind", "turn.other", "shared")
+            .unionByName(kinds.select("kind", F.col("kind").alias("other"), F.col("kind.linkers").alias("shared")))
+            .withColumn("similarity", F.col("shared") / (F.col("kind.linkers") + F.col("other.linkers") - F.col("shared"))))
     best_first = [F.desc("similarity"), F.desc("shared")]
-    near = (both.join(firsts.select(F.col("kind").alias("other"), "members"), "other")
-            .withColumn("place", F.row_number().over(
-                Window.partitionBy("kind").orderBy(*best_first, F.col("members")[0])))
+    # Titles join only the few pairs that are left.
+    near = (both.withColumn("place", F.row_number().over(Window.partitionBy("kind").orderBy(*best_first, "other.number")))
             .where(F.col("place") <= k + 1)
+            .join(kinds.select(F.col("kind").alias("other"), "members"), "other")
             .select("kind", "shared", "similarity", F.explode("members").alias("related")))
     listed = (near.withColumn("place", F.row_number().over(Window.partitionBy("kind").orderBy(*best_first, "related")))
               .where(F.col("place") <= k + 1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from math import isclose
 
@@ -125,6 +126,21 @@ def test_related_pages_of_a_long_list(spark):
     assert len(rows) == len(set(rows)) and set(rows) == plain_related(links, 4)
 
 
+def test_titles_are_not_sent_with_pairs_of_related_pages(spark):
+    """Pairs are found once, and only those that are listed meet their titles."""
+    links = [(f"s{i % 9}", f"p{i % 20}") for i in range(90)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = related_pages(*graph(spark, sorted({t for link in links for t in link}), links))
+        plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    counted = [i for i, line in enumerate(plan) if re.search(r"Aggregate \[kind#\d+, other#\d+\]", line)]
+    limited = max(i for i, line in enumerate(plan[:counted[0]]) if "WindowGroupLimit [kind#" in line)
+    assert len(counted) == 1 and not any("members#" in line for line in plan[limited:counted[0]])
+
+
 def test_category_ranks_of_a_wiki(spark, odd):
     tables, titles, links = odd
     members = defaultdict(set)
