@@ -1,16 +1,19 @@
 """Rank a graph with several dampings at once and see which pages move.
 
-The edges are read once per update, whatever the number of dampings: a state
-has a rank for each of them, and so has every share that a link carries.
+With ``w0`` = 1/N on every page and ``wk`` what arrives when all of ``wk-1`` is
+passed on along the links, the rank after ``n`` updates with damping ``d`` is
+``(1 - d) * (w0 + d * w1 + ... + d^(n-1) * wn-1) + d^n * wn``. So the links carry
+one number each per update, whatever the number of dampings.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators import rank as r
-from linkrank.operators import skew
 from linkrank.operators.order import shared_positions
 
 DAMPINGS = (0.80, 0.85, 0.90)
@@ -20,25 +23,17 @@ SAME_RANK = 1e-9
 
 def ranks_by_damping(graph: r.RankGraph, dampings: tuple[float, ...] = DAMPINGS,
                      iterations: int = r.ITERATIONS) -> DataFrame:
-    """(key, out_degree, rank_0, rank_1, ...): each page's rank for each damping after the last update."""
-    names = [f"rank_{i}" for i in range(len(dampings))]
-    start = F.lit(1.0 / graph.n if graph.n else None).cast("double")
-    ranks = graph.pages.select("key", "out_degree", *(start.alias(c) for c in names))
+    """(key, rank_0, rank_1, ...): each page's rank for each damping after the last update."""
     if not graph.n:
-        return ranks
-    keys = ["src", "bucket"] if graph.hot_count else ["src"]
+        return graph.pages.select("key", *(F.lit(None).cast("double").alias(f"rank_{i}") for i in range(len(dampings))))
+    walks = [r.initial_ranks(graph)]
     for k in range(1, iterations + 1):
-        senders = ranks.select(F.col("key").alias("src"), *(
-            F.when(F.col("out_degree") > 0, F.col(c) / F.col("out_degree")).alias(c) for c in names))
-        if graph.hot_count:
-            senders = skew.replicate_over_buckets(senders, "src", graph.hot)
-        shares = graph.edges.join(senders, keys).select(
-            F.col("dst").alias("key"), F.lit(None).cast("long").alias("out_degree"), *names)
-        rows = ranks.select("key", "out_degree", *(F.lit(0.0).alias(c) for c in names)).unionByName(shares)
-        received = rows.groupBy("key").agg(F.max("out_degree").alias("out_degree"), *(F.sum(c).alias(c) for c in names))
-        ranks = r.checkpoint_state(k, received.where(F.col("out_degree").isNotNull()).select("key", "out_degree", *(
-            (F.lit(r.teleport(d) / graph.n) + F.col(c) * F.lit(d)).alias(c) for c, d in zip(names, dampings))))
-    return ranks
+        walks.append(r.checkpoint_state(k, r.update_ranks(graph, walks[-1], damping=1.0)))
+    weighted = [walk.select("key", *(
+        (F.col("rank") * F.lit(d ** k * (1.0 if k == iterations else r.teleport(d)))).alias(f"rank_{i}")
+        for i, d in enumerate(dampings))) for k, walk in enumerate(walks)]
+    return reduce(DataFrame.unionByName, weighted).groupBy("key").agg(
+        *(F.sum(f"rank_{i}").alias(f"rank_{i}") for i in range(len(dampings))))
 
 
 def rank_moves(graph: r.RankGraph, dampings: tuple[float, ...] = DAMPINGS, iterations: int = r.ITERATIONS) -> DataFrame:
