@@ -117,3 +117,12 @@ def test_preparing_a_graph_makes_its_edges_once(spark):
     assert graph.titles.count() == 10 and graph.edges.count() == 100
     assert made.value == 100
     graph.release()
+
+
+def test_red_links_go_in_more_tasks_if_there_are_more_links(spark, monkeypatch):
+    monkeypatch.setattr(g, "EDGES_PER_TASK", 500)
+    pages = spark.createDataFrame([(f"P{i}",) for i in range(3000)], "title string")
+    edges = spark.range(20_000).selectExpr("concat('P', id % 100) as src", "concat('P', id % 4000) as dst")
+    kept = g.drop_red_links(edges, pages, pages_bytes=10**12)
+    sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 15_000 and max(sizes) < 1000
