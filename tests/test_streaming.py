@@ -93,6 +93,19 @@ def test_dump_stream_links_pages_that_arrive_later(spark, scratch):
     assert len(tables.records.versions()) == 2
 
 
+def test_dump_stream_writes_only_what_a_file_adds(spark, scratch):
+    """Records invented for this test: the second file repeats a page and brings one that the first linked to."""
+    tables = DumpTables(spark, os.path.join(scratch, "tables"))
+    for i, pages in enumerate(([page("A", "[[B]] [[A]]")], [page("B", "[[A]]"), page("A", "[[A]]")])):
+        batch = spark.createDataFrame([(f"{i}.xml", xml) for xml in pages], "dump_file string, xml string")
+        tables.ingest(batch, i)
+        tables.ingest(batch, i)
+    assert sorted(map(tuple, tables.edges.latest()[1].collect())) == [("A", "A"), ("A", "B"), ("B", "A")]
+    assert sorted(map(tuple, tables.current_edges().collect())) == [("A", "A"), ("A", "A"), ("A", "B"), ("B", "A")]
+    assert [r.title for r in tables.pages.latest()[1].collect()] == ["B"]
+    assert sorted(r.title for r in tables.current_pages().collect()) == ["A", "B"]
+
+
 def test_late_revisions_change_days_already_counted(spark, scratch):
     """Made-up revisions of one page: the one between the two others arrives last, after a restart."""
     def day(number):
