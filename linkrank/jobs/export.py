@@ -7,6 +7,7 @@ whose dst is exactly a page title; repeated rows are parallel edges.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +85,12 @@ def rank_iterations(spark: SparkSession, tables_dir: str,
                     iterations: int = r.ITERATIONS) -> DataFrame:
     """(iteration, title, rank) after every update 1..iterations."""
     eg = export_graph(spark, tables_dir)
-    states = _states(eg, iterations, range(1, iterations + 1))
-    parts = [states[k].select(F.lit(k).cast("int").alias("iteration"), "title", "rank")
-             for k in range(1, iterations + 1)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    graph = r.prepare_graph(eg.pages, eg.edges, n=eg.n)
+    states = r.iterate(graph, iterations, snapshots=range(1, iterations + 1), titled=False)
+    # Stacked first, so that the titles are joined, and moved, only once.
+    stacked = reduce(DataFrame.unionByName, [
+        states[k].withColumn("iteration", F.lit(k).cast("int")) for k in range(1, iterations + 1)])
+    return graph.with_titles(stacked).select("iteration", "title", "rank")
 
 
 def rank_link_export(spark: SparkSession, tables_dir: str) -> DataFrame:

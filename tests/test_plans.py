@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.jobs import records
+from linkrank.jobs import export, records
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
 
@@ -126,3 +126,23 @@ def test_red_links_go_in_more_tasks_if_there_are_more_links(spark, monkeypatch):
     kept = g.drop_red_links(edges, pages, pages_bytes=10**12)
     sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 15_000 and max(sizes) < 1000
+
+
+def test_edges_lie_in_no_more_partitions_with_more_shuffle_partitions(spark, static_plans):
+    """More partitions of edges would send more sums for the same links."""
+    edges = spark.range(5000).selectExpr("concat('P', id % 97) as src", "concat('P', id % 89) as dst")
+    pages = edges.select(F.col("src").alias("title")).distinct()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        graph = r.prepare_graph(pages, edges)
+        assert graph.edges.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert edge_scan_is_not_reshuffled(plan_text(r.update_ranks(graph, r.initial_ranks(graph))))
+        graph.release()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_titles_are_joined_once_to_the_ranks_of_all_iterations(spark, static_plans, data_root):
+    plan = plan_text(export.rank_iterations(spark, f"{data_root}/sf0.001"))
+    assert sum("Join" in line for line in plan.splitlines()) == 1
