@@ -4,11 +4,16 @@ A text is cut before every single space that stands between two characters
 that are no white space. No token of these tokenizers spans such a place, so
 the tokens of a text are those of its pieces, and a worker need not encode a
 piece that it has seen before.
+
+Most pieces are words and marks. They are cut once more where letters and marks
+meet, and the merges are applied to their words directly, without the steps that
+other texts need first (see :class:`Words`).
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -24,6 +29,13 @@ from linkrank.llm.words import give_back_memory
 REMEMBERED = 500_000
 #: Bytes of new pieces that are encoded in one call.
 BATCH_BYTES = 1 << 16
+#: Letters that normal forms and lower case change one by one, and marks that no token shares with a letter.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+MARKS = r"!\"#$%&()*+,\-./:;=?@\[\\\]^_`{}~"
+#: Words and marks, each after one space or line end at most.
+PLAIN = re.compile(rf" ?(?:[{LETTERS}]+|[{MARKS}]+)(?:\n?(?:[{LETTERS}]+|[{MARKS}]+))*")
+PARTS = re.compile(rf" ?[{LETTERS}]+| ?[{MARKS}]+|\n")
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The vocabulary file ``name`` in ``folder``, by default that in TOKENIZER_DIR."""
@@ -55,10 +67,39 @@ def summed(values: list[int], numbers: np.ndarray, starts: np.ndarray) -> list[i
     return np.diff(np.concatenate(([0], np.cumsum(np.array(values, np.int64)[numbers])))[starts]).tolist()
 
 
+class Words:
+    """Token ids of words of :data:`LETTERS`, by the tokenizer's merges alone.
+
+    What its other steps make of a letter is asked once for each. ``usable`` is
+    false if they do not treat letters one by one.
+    """
+
+    def __init__(self, tokenizer):
+        self.model = tokenizer.model
+        letters = [c for c in map(chr, range(256)) if re.fullmatch(f"[{LETTERS}]", c)]
+
+        def prepared(text: str) -> list[str]:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+            return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else []
+
+        self.table = {ord(c): "".join(prepared(c)) for c in letters}
+        self.table[ord(" ")] = "".join(prepared(" a")).removesuffix(self.table[ord("a")])
+        every = " " + "".join(letters)
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.usable = prepared(every) == [every.translate(self.table)] and not any(map(PLAIN.fullmatch, added))
+
+    def ids(self, word: str) -> list[int]:
+        """The tokens of a word that was translated by ``table``."""
+        return [token.id for token in self.model.tokenize(word)]
+
+
 class PieceEncoder:
-    """What ``keep`` makes of the token ids of each piece, put together by ``combine`` (see :func:`joined`)."""
+    """What ``keep`` makes of the token ids of each piece, put together by ``combine`` (see :func:`joined`).
 
-    def __init__(self, path: str, keep: Callable[[object], object], combine: Callable[[list, np.ndarray, np.ndarray], list],
+    Kept values of neighbouring parts are added.
+    """
+
+    def __init__(self, path: str, keep: Callable[[list[int]], object], combine: Callable[[list, np.ndarray, np.ndarray], list],
                  remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -67,17 +108,40 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.keep, self.combine, self.remembered = keep, combine, remembered
         self.known: dict[str, object] = {}
+        self.known_words: dict[str, object] = {}
+        self.known_marks: dict[str, object] = {}
+        self.words = Words(self.tokenizer)
 
     def _encode(self, batch: list[str]) -> None:
         encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        self.known.update(zip(batch, map(self.keep, encoded)))
+        self.known.update(zip(batch, (self.keep(e.ids) for e in encoded)))
+
+    def _plain(self, piece: str) -> object:
+        """The kept value of a piece of words and marks, each of which is encoded once."""
+        found = None
+        for part in (piece,) if piece.lstrip(" ").isalpha() else PARTS.findall(piece):
+            if part[-1].isalpha():
+                word = part.translate(self.words.table)
+                value = self.known_words.get(word)
+                if value is None:
+                    value = self.known_words[word] = self.keep(self.words.ids(word))
+            else:
+                value = self.known_marks.get(part)
+                if value is None:
+                    value = self.known_marks[part] = self.keep(self.tokenizer.encode(part, add_special_tokens=False).ids)
+            found = value if found is None else found + value
+        return found
 
     def learn(self, wanted: Iterable[str]) -> None:
         """Encode the pieces that are new, in batches of about equal bytes."""
-        if len(self.known) > self.remembered:
-            self.known.clear()
+        for known in (self.known, self.known_words, self.known_marks):
+            if len(known) > self.remembered:
+                known.clear()
         batch, size = [], 0
         for piece in set(wanted).difference(self.known):
+            if self.words.usable and PLAIN.fullmatch(piece):
+                self.known[piece] = self._plain(piece)
+                continue
             batch.append(piece)
             size += len(piece)
             if size >= BATCH_BYTES:
@@ -121,7 +185,7 @@ def lengths(path: str) -> PieceEncoder:
 @lru_cache(maxsize=None)
 def id_bytes(path: str, remembered: int = REMEMBERED) -> PieceEncoder:
     """This worker's encoder that keeps ids as little-endian unsigned 32-bit numbers."""
-    return PieceEncoder(path, lambda encoded: array("I", encoded.ids).tobytes(), joined, remembered)
+    return PieceEncoder(path, lambda ids: array("I", ids).tobytes(), joined, remembered)
 
 
 def forget_pieces() -> None:
