@@ -33,7 +33,8 @@ def topic_ranks(graph: r.RankGraph, members: DataFrame, iterations: int = r.ITER
     keys = ["src", "bucket"] if graph.hot_count else ["src"]
     if graph.hot_count:
         degrees = skew.replicate_over_buckets(degrees, "src", graph.hot)
-    edges = graph.edges.join(degrees, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    # Kept sorted, so that no update sorts the edges again.
+    edges = graph.edges.join(degrees, keys).sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
     ranks = start.select("topic", "key", F.col("start").alias("rank"))
     base = start.select("topic", "key", (F.col("start") * r.teleport(damping)).alias("rank"))
     for k in range(1, iterations + 1):

@@ -59,6 +59,18 @@ def test_update_plan(spark, static_plans):
     assert edge_scan_is_not_reshuffled(text)
 
 
+def test_links_are_looked_up_without_being_sorted(spark, static_plans):
+    """Sorting all links of a task takes more memory than a table of its pages."""
+    gr = graph(spark)
+    update = plan_text(r.update_ranks(gr, r.initial_ranks(gr)))
+    assert "ShuffledHashJoin [src#" in update and "Sort [src#" not in update
+    pages = spark.range(40).selectExpr("concat('p', id) as title")
+    links = spark.range(200).selectExpr("concat('p', id % 40) as src", "concat('p', id % 50) as dst")
+    red = plan_text(g.drop_red_links(links, pages, pages_bytes=10**12))
+    assert "ShuffledHashJoin" in red and "Sort [" not in red and "SortMergeJoin" not in red
+    gr.release()
+
+
 def test_plan_size_constant_over_iterations(spark, static_plans):
     gr = graph(spark)
     sizes = []
